@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[8]", app: str = "heatpanel",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int = 8, extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session configured the way the jobs expect.
 
     AQE is on so shuffle partitions coalesce and skewed joins split at run time;
@@ -24,10 +25,13 @@ def build_session(master: str = "local[8]", app: str = "heatpanel",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
     )
     for k, v in (extra or {}).items():
         builder = builder.config(k, v)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    expose_package(spark)
+    return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -43,6 +47,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             sc.setCheckpointDir(root)
             root = sc.getCheckpointDir() or root
+    if not root and sc.master.startswith("local"):
+        # a single-machine session: its local disk is the shared folder
+        import tempfile
+        root = tempfile.mkdtemp(prefix="heatpanel-checkpoint-")
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir() or root
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that persist state need a shared folder")
     return root.rstrip("/")
@@ -51,3 +61,33 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def expose_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers started from this driver.
+
+    Steps that run Python (``mapInPandas``, ``applyInPandas``) unpickle functions
+    defined in this package.  On a cluster the package is installed on the
+    executors or shipped with ``--py-files``; for a driver running from a source
+    checkout this adds the checkout to the workers' ``PYTHONPATH``.
+    """
+    import os
+
+    import heatpanel
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(heatpanel.__file__)))
+    env = spark.sparkContext.environment
+    parts = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in parts:
+        env["PYTHONPATH"] = os.pathsep.join([root, *parts])
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and continue from it (cuts the lineage).
+
+    Used for intermediate tables that several later steps read, so their plans
+    stay small and a lost executor recomputes from the checkpoint, not from the
+    raw feeds.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
