@@ -338,3 +338,60 @@ def report_json_export(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 __all__ = [n for n in dir() if not n.startswith("_")]
+
+
+# ---------------------------------------------------------------- incremental, streaming, point in time
+
+def incremental_page_ingest(spark: SparkSession, base_dir: str, state_dir: str | None = None,
+                            unit: str = "quarter", max_batches: int | None = None) -> DataFrame:
+    """Apply API pages in fetch-time batches to a current observation table that survives restarts."""
+    from heatpanel.streaming.observations import incremental_ingest
+    state = _out(spark, state_dir, "incremental_page_ingest")
+    store = incremental_ingest(read_table(spark, base_dir, "api_pages"), read_table(spark, base_dir, "series_catalog"),
+                               state, unit=unit, max_batches=max_batches)
+    return store.table()
+
+
+def stream_observation_upsert(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """API pages read as a stream and upserted into the current observation table."""
+    from heatpanel.streaming.observations import stream_upsert
+    state = _out(spark, state_dir, "stream_observation_upsert")
+    store = stream_upsert(spark, base_dir, read_table(spark, base_dir, "series_catalog"), state)
+    return store.table()
+
+
+def stream_month_end_panel(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    from heatpanel.streaming.panels import stream_month_end_panel as run
+    state = _out(spark, state_dir, "stream_month_end_panel")
+    return run(spark, base_dir, read_table(spark, base_dir, "series_catalog"), state)
+
+
+def stream_fetch_failures(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    from heatpanel.streaming.panels import stream_fetch_failures as run
+    return run(spark, base_dir, _out(spark, state_dir, "stream_fetch_failures"))
+
+
+def point_in_time_month_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    from heatpanel.plans.vintages import point_in_time_month_panel as run
+    return run(read_table(spark, base_dir, "api_pages"), read_table(spark, base_dir, "series_catalog"))
+
+
+BENCHMARK_MARKET = "MK000000"
+
+
+def hot_market_vintage_panel(spark: SparkSession, base_dir: str, market: str = BENCHMARK_MARKET) -> DataFrame:
+    """Coverage gaps of the benchmark market's refetch windows (its panel: ``vintages.hot_market_panel``)."""
+    from heatpanel.plans.vintages import refetch_coverage_gaps
+    return refetch_coverage_gaps(read_table(spark, base_dir, "api_pages"),
+                                 read_table(spark, base_dir, "series_catalog"), market)
+
+
+def expanding_percentile_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expanding percentile of every filled daily value per market and series (long form)."""
+    from heatpanel.operators.align import forward_fill
+    from heatpanel.operators.windows import expanding_percentile_long
+    filled = forward_fill(Feeds(spark, base_dir).daily, list(PANEL_COLUMNS), keys=["market"])
+    pairs = ", ".join(f"'{c}', `{c}`" for c in PANEL_COLUMNS)
+    long = (filled.select("market", "date", F.expr(f"stack({len(PANEL_COLUMNS)}, {pairs}) as (series, value)"))
+            .filter(F.col("value").isNotNull()))
+    return expanding_percentile_long(long, ["market", "series"]).select("market", "series", "date", "pct")

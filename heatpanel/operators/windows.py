@@ -68,33 +68,31 @@ def expanding_percentile(c: Column, keys: Sequence[str], date: str = "date", min
     return F.when(c.isNotNull() & (n >= min_periods), pct)
 
 
-def _expanding_pct_numpy(values: np.ndarray, min_periods: int) -> np.ndarray:
-    """Exact expanding average-tie percentile in O(n log n) with a Fenwick tree."""
+def _expanding_pct_numpy(values: np.ndarray, min_periods: int, block: int = 256) -> np.ndarray:
+    """Exact expanding average-tie percentile of one series, O(n log n) in vectorised blocks.
+
+    For each row: ``less`` = earlier values below it, found by binary search in
+    the sorted values of all earlier blocks plus a comparison within its own
+    block; ``equal`` = running count of its value.
+    """
     out = np.full(len(values), np.nan)
     ok = ~np.isnan(values)
     v = values[ok]
-    if len(v) == 0:
+    n = len(v)
+    if n == 0:
         return out
-    ranks = np.unique(v, return_inverse=True)[1] + 1       # 1-based dense rank of each value
-    size = int(ranks.max())
-    tree = np.zeros(size + 1, dtype=np.int64)
-    seen = np.zeros(size + 1, dtype=np.int64)
-    res = np.empty(len(v))
-    for i, r in enumerate(ranks):
-        # count of earlier values with a smaller rank
-        less, j = 0, r - 1
-        while j > 0:
-            less += tree[j]
-            j -= j & -j
-        seen[r] += 1
-        equal = seen[r]
-        n = i + 1
-        res[i] = (less + (equal + 1) / 2) / n * 100 if n >= min_periods else np.nan
-        j = r
-        while j <= size:
-            tree[j] += 1
-            j += j & -j
-    out[ok] = res
+    less = np.empty(n, dtype=np.int64)
+    prev = np.empty(0)
+    for s in range(0, n, block):
+        blk = v[s:s + block]
+        inside = np.tril(blk[None, :] < blk[:, None], k=-1).sum(axis=1)
+        less[s:s + len(blk)] = np.searchsorted(prev, blk, side="left") + inside
+        prev = np.sort(np.concatenate([prev, blk]), kind="mergesort")
+    equal = pd.Series(v).groupby(v).cumcount().to_numpy() + 1
+    count = np.arange(1, n + 1)
+    pct = (less + (equal + 1) / 2) / count * 100
+    pct[count < min_periods] = np.nan
+    out[ok] = pct
     return out
 
 
