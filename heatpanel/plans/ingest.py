@@ -112,21 +112,23 @@ WITH pages AS (
   FROM api_pages
   WHERE http_status = 200 AND body <> '' AND json_valid(body)
 ),
-usable AS (
-  SELECT * FROM pages WHERE arr IS NOT NULL AND json_type(arr) = 'ARRAY'
-),
 items AS (
   SELECT page_id, market, series_code, fetched_at,
-         unnest(range(json_array_length(arr)::BIGINT)) AS i, arr
-  FROM usable
+         CAST(json_extract_string(arr, '$[*].date') AS VARCHAR[]) AS dates,
+         CAST(json_extract_string(arr, '$[*].value') AS VARCHAR[]) AS vals
+  FROM pages WHERE arr IS NOT NULL AND json_type(arr) = 'ARRAY'
+),
+flat AS (
+  SELECT page_id, market, series_code, fetched_at,
+         CAST(generate_subscripts(dates, 1) - 1 AS INTEGER) AS obs_index,
+         unnest(dates) AS d, unnest(vals) AS raw_value
+  FROM items
 )
-SELECT page_id, CAST(i AS INTEGER) AS obs_index, market, series_code, fetched_at,
-       CASE WHEN regexp_full_match(json_extract_string(arr, '$[' || i || '].date'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-            THEN CAST(try_strptime(json_extract_string(arr, '$[' || i || '].date'), '%Y-%m-%d') AS DATE) END AS date,
-       json_extract_string(arr, '$[' || i || '].value') AS raw_value,
-       CASE WHEN regexp_full_match(json_extract_string(arr, '$[' || i || '].value'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
-            THEN CAST(json_extract_string(arr, '$[' || i || '].value') AS DOUBLE) END AS value
-FROM items
+SELECT page_id, obs_index, market, series_code, fetched_at,
+       CASE WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(d, '%Y-%m-%d') AS DATE) END AS date,
+       raw_value,
+       CASE WHEN regexp_full_match(raw_value, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(raw_value AS DOUBLE) END AS value
+FROM flat
 """
 
 PARSE_API_PAGES_SQL = USABLE_OBSERVATIONS_SQL
