@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from heatpanel import sinks
 from heatpanel.plans import analytics, html_jobs, ingest, score, tactical
 from heatpanel.plans.feeds import Feeds
-from heatpanel.session import scratch_path
+from heatpanel.session import materialize, scratch_path
 from heatpanel.sources.tables import read_table
 from heatpanel.spec import PANEL_COLUMNS, SIDE_COLUMNS
 
@@ -141,25 +141,29 @@ def workbook_feed_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return Feeds(spark, base_dir).workbooks.feed_status()
 
 
-def _workbook_job(spark, base_dir, out_dir, feed, name, column):
+def _workbook_job(spark, base_dir, out_dir, feed, name, column, workbooks=None):
     out = _out(spark, out_dir, name)
-    wf = Feeds(spark, base_dir).workbooks
-    sinks.write_table(wf.feed_status().filter(F.col("feed") == feed), f"{out}/status", partition=None)
-    sinks.write_table(wf.series(feed), f"{out}/{column}")
+    wf = workbooks or Feeds(spark, base_dir).workbooks
+    series = materialize(wf.series(feed))
+    sinks.write_table(series, f"{out}/{column}")
+    sinks.write_table(wf.feed_status((feed,)), f"{out}/status", partition=None)
     return sinks.read_table_back(spark, f"{out}/{column}", ["market", "date", column],
                                  schema=f"date date, {column} double, market string")
 
 
-def margin_debt_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _workbook_job(spark, base_dir, out_dir, "margin", "margin_debt_job", "margin_debt")
+def margin_debt_job(spark: SparkSession, base_dir: str, out_dir: str | None = None, workbooks=None) -> DataFrame:
+    """Margin workbooks to the last debit balance of each month per market, with a status table."""
+    return _workbook_job(spark, base_dir, out_dir, "margin", "margin_debt_job", "margin_debt", workbooks)
 
 
-def exposure_survey_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _workbook_job(spark, base_dir, out_dir, "exposure", "exposure_survey_job", "naaim")
+def exposure_survey_job(spark: SparkSession, base_dir: str, out_dir: str | None = None, workbooks=None) -> DataFrame:
+    """Exposure survey workbooks to the monthly mean of weekly readings per market."""
+    return _workbook_job(spark, base_dir, out_dir, "exposure", "exposure_survey_job", "naaim", workbooks)
 
 
-def sentiment_spread_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _workbook_job(spark, base_dir, out_dir, "sentiment", "sentiment_spread_job", "aaii_spread")
+def sentiment_spread_job(spark: SparkSession, base_dir: str, out_dir: str | None = None, workbooks=None) -> DataFrame:
+    """Sentiment survey workbooks to the monthly mean of weekly bullish minus bearish shares."""
+    return _workbook_job(spark, base_dir, out_dir, "sentiment", "sentiment_spread_job", "aaii_spread", workbooks)
 
 
 # ---------------------------------------------------------------- composite score
@@ -196,14 +200,15 @@ def heat_score_job(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     out = _out(spark, out_dir, "heat_score_job")
     monthly = macro_panel_job(spark, base_dir, f"{out}/macro")
     html_monthly_series(spark, base_dir, f"{out}/html")
+    wb = Feeds(spark, base_dir).workbooks
     sides = {
         "cape": sinks.read_table_back(spark, f"{out}/html/valuation", ["market", "date", "cape"],
                                       schema="date date, cape double, market string"),
         "sp500_long": sinks.read_table_back(spark, f"{out}/html/long_price", ["market", "date", "sp500_long"],
                                             schema="date date, sp500_long double, market string"),
-        "margin_debt": margin_debt_job(spark, base_dir, f"{out}/margin"),
-        "naaim": exposure_survey_job(spark, base_dir, f"{out}/exposure"),
-        "aaii_spread": sentiment_spread_job(spark, base_dir, f"{out}/sentiment"),
+        "margin_debt": margin_debt_job(spark, base_dir, f"{out}/margin", wb),
+        "naaim": exposure_survey_job(spark, base_dir, f"{out}/exposure", wb),
+        "aaii_spread": sentiment_spread_job(spark, base_dir, f"{out}/sentiment", wb),
     }
     scores = score.score_history(monthly, sides)
     sinks.write_table(scores, f"{out}/score_history")

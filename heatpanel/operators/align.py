@@ -52,14 +52,21 @@ def pivot_latest(obs: DataFrame, names: Sequence[str], keys: Sequence[str] = ("m
                  date: str = "date", series: str = "series") -> DataFrame:
     """Wide panel on the union of dates, each cell the latest vintage of its series.
 
-    A single aggregation keyed by (keys, date) with one conditional ``max`` per
-    series replaces N outer joins: one shuffle, partial aggregation included.
-    Dates whose values are all missing survive as rows of NULLs.
+    The vintage is chosen once per (keys, series, date); the pivot is then one
+    hash aggregation keyed by (keys, date) with a ``first`` per series instead
+    of N outer joins.  Dates whose values are all missing survive as NULL rows.
     """
     keys = list(keys)
-    aggs = [F.max(F.when(F.col(series) == F.lit(n), _winner(["value"]))).alias(n) for n in names]
-    return (obs.filter(F.col(date).isNotNull()).groupBy(*keys, date).agg(*aggs)
-            .select(*keys, date, *[F.col(f"`{n}`.value").alias(n) for n in names]))
+    current = latest_vintage(obs, [*keys, series, date])
+    return pivot_values(current, names, keys, date, series)
+
+
+def pivot_values(current: DataFrame, names: Sequence[str], keys: Sequence[str] = ("market",),
+                 date: str = "date", series: str = "series", value: str = "value") -> DataFrame:
+    """Long (keys, series, date, value), unique per (keys, series, date), to one column per series."""
+    keys = list(keys)
+    aggs = [F.first(F.when(F.col(series) == F.lit(n), F.col(value)), ignorenulls=True).alias(n) for n in names]
+    return current.groupBy(*keys, date).agg(*aggs).select(*keys, date, *names)
 
 
 def month_end_last(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ("market",),

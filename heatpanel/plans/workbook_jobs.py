@@ -236,14 +236,15 @@ class WorkbookFeeds:
     def series(self, feed: str) -> DataFrame:
         return {"margin": self.margin, "exposure": self.exposure, "sentiment": self.sentiment}[feed]()
 
-    def feed_status(self) -> DataFrame:
+    def feed_status(self, feeds: tuple | None = None) -> DataFrame:
         """Per market having any file and each feed: chosen path, first failing status, rows returned."""
+        rules = [r for r in self.rules if feeds is None or r.feed in feeds]
         markets = _split_path(self.files).filter(F.col("market").isNotNull()).select("market").distinct()
-        grid = markets.select("market", F.explode(F.array(*[F.lit(r.feed) for r in self.rules])).alias("feed"))
+        grid = markets.select("market", F.explode(F.array(*[F.lit(r.feed) for r in rules])).alias("feed"))
         vals = (self.columns.filter(F.col("role") != "date").groupBy("market", "feed")
                 .agg(F.min(F.col("col_idx").isNotNull()).alias("has_cols")))
         counts = None
-        for r in self.rules:
+        for r in rules:
             c = self.series(r.feed).groupBy("market").agg(F.count(F.lit(1)).alias("n_rows")) \
                 .withColumn("feed", F.lit(r.feed))
             counts = c if counts is None else counts.unionByName(c)
@@ -253,7 +254,7 @@ class WorkbookFeeds:
              .join(vals, ["market", "feed"], "left")
              .join(counts, ["market", "feed"], "left"))
         optional = F.lit(False)
-        for r in self.rules:
+        for r in rules:
             if not r.header_required:
                 optional = optional | (F.col("feed") == r.feed)
         status = (F.when(F.col("path").isNull(), "no_file")

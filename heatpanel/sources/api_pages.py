@@ -49,11 +49,25 @@ def usable_pages(pages: DataFrame) -> DataFrame:
     return decode_pages(pages).filter(F.col("usable"))
 
 
-def explode_observations(decoded: DataFrame) -> DataFrame:
-    """One row per observation of each usable decoded page, no deduplication."""
-    return (decoded.filter(F.col("usable"))
-            .select("page_id", "market", "series_code", "fetched_at",
-                    F.posexplode("doc.observations").alias("obs_index", "obs"))
+def explode_observations(pages: DataFrame) -> DataFrame:
+    """One row per observation of each usable page, no deduplication.
+
+    Written so the body is parsed once per page: a page is usable when its
+    status is 200 and the parse yields an observations array without a corrupt
+    record, which is exactly when ``posexplode_outer`` of the guarded array
+    yields non-null elements.  (An inner ``explode`` would make the optimizer
+    add a pre-filter that repeats the parse.)
+    """
+    if "doc" in pages.columns:
+        arr = F.when(F.col("usable"), F.col("doc.observations"))
+        src = pages
+    else:
+        doc = F.from_json(F.col("body"), BODY_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
+        src = pages.filter(F.col("http_status") == 200).withColumn("doc", doc)
+        arr = F.when(F.col("doc._corrupt_record").isNull(), F.col("doc.observations"))
+    return (src.select("page_id", "market", "series_code", "fetched_at",
+                       F.posexplode_outer(arr).alias("obs_index", "obs"))
+            .filter(F.col("obs").isNotNull())
             .select("page_id", F.col("obs_index").cast("int").alias("obs_index"), "market", "series_code",
                     "fetched_at", parse_iso_date(F.col("obs.date")).alias("date"),
                     F.col("obs.value").alias("raw_value"), parse_decimal(F.col("obs.value")).alias("value")))
@@ -61,7 +75,7 @@ def explode_observations(decoded: DataFrame) -> DataFrame:
 
 def parse_observations(pages: DataFrame) -> DataFrame:
     """Every usable page to one row per observation (all codes and dates kept)."""
-    return explode_observations(decode_pages(pages))
+    return explode_observations(pages)
 
 
 def _bad_date_flag() -> Column:

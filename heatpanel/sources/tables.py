@@ -17,6 +17,25 @@ SCHEMAS = {
 }
 
 
+# Tables whose rows are expensive to decode (JSON bodies, HTML, workbook bytes).
+HEAVY = ("api_pages", "html_pages", "workbook_files")
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read ``<base_dir>/<name>.parquet`` with its explicit schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    """Read ``<base_dir>/<name>.parquet`` with its explicit schema.
+
+    A heavy table stored as fewer splits than the cluster has cores (a small
+    file with one row group) is spread round-robin, so decoding runs on every
+    core; a large input already has enough splits and is read as it is.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    if name in HEAVY:
+        df = spread(df)
+    return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
