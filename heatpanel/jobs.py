@@ -400,3 +400,8 @@ def expanding_percentile_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     long = (filled.select("market", "date", F.expr(f"stack({len(PANEL_COLUMNS)}, {pairs}) as (series, value)"))
             .filter(F.col("value").isNotNull()))
     return expanding_percentile_long(long, ["market", "series"]).select("market", "series", "date", "pct")
+
+
+def pooled_tactical_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One tactical model per target over every market's standardised rows, with walk-forward AUC by date blocks."""
+    return tactical.pooled_model(tactical.filled_daily(Feeds(spark, base_dir).daily))

@@ -264,3 +264,58 @@ def report_json(report: DataFrame) -> DataFrame:
     from heatpanel.functions.scalars import iso_date
     body = F.struct(*[(iso_date(c) if c in ("as_of", "history_start") else F.col(c)).alias(c) for c in REPORT_FIELDS])
     return report.select("market", F.to_json(body, {"ignoreNullFields": "false"}).alias("report"))
+
+
+def pooled_model(filled: DataFrame, spec: TacticalSpec = TacticalSpec(), n_blocks: int = 6) -> DataFrame:
+    """One logistic model per target over all markets' rows (six core features, z-scored per market).
+
+    Folds cut the sorted distinct dates into ``n_blocks`` equal blocks; fold j
+    tests block j + 1 and trains on the blocks before it.  The fits use the
+    distributed Newton iteration, so no group is ever gathered into one task.
+    Output: (target, term, coef) of the all-rows fit, with the mean AUC of the
+    usable folds repeated on each row.
+    """
+    feats = list(CORE_FEATURES)
+    f = tactical_features(filled, spec)
+    ok = F.col("rally").isNotNull() & F.col("decline").isNotNull()
+    for c in feats:
+        ok = ok & F.col(c).isNotNull()
+    rows = f.filter(ok)
+    whole = Window.partitionBy("market")
+    z = rows.select("market", "date", "rally", "decline", *[
+        ((F.col(c) - F.avg(c).over(whole))
+         / F.when(F.stddev_pop(c).over(whole) == 0, F.lit(1.0)).otherwise(F.stddev_pop(c).over(whole))).alias(c)
+        for c in feats])
+    # blocks of the distinct dates: one row per date, bounded by the calendar
+    dates = z.select("date").distinct()
+    pos = F.row_number().over(Window.orderBy("date")) - 1
+    n = F.count(F.lit(1)).over(Window.partitionBy(F.lit(1)))
+    blocks = dates.select("date", F.floor(pos * F.lit(n_blocks) / n).cast("int").alias("block"))
+    zb = z.join(F.broadcast(blocks), "date")
+    member = F.explode(F.array(*[F.struct(F.lit(j).alias("fold"),
+                                          F.when(F.lit(j) == -1, F.lit("train"))
+                                          .when(F.col("block") <= F.lit(j), F.lit("train"))
+                                          .when(F.col("block") == F.lit(j + 1), F.lit("test")).alias("role"))
+                                 for j in range(-1, n_blocks - 1)]))
+    ex = zb.select("*", member.alias("_m")).select("*", "_m.fold", "_m.role").drop("_m").filter(F.col("role").isNotNull())
+    by_target = ex.select("*", F.explode(F.array(*[F.struct(F.lit(t).alias("target"), F.col(t).alias("y"))
+                                                    for t in TARGETS])).alias("_t")) \
+        .select("fold", "role", *feats, F.col("_t.target").alias("target"), F.col("_t.y").alias("y"))
+    by_target = materialize(by_target)
+    classes = (by_target.groupBy("target", "fold", "role").agg((F.min("y") < F.max("y")).alias("both")))
+    usable = (classes.groupBy("target", "fold").agg(F.min(F.col("both").cast("int")).alias("ok"),
+                                                     F.count(F.lit(1)).alias("parts")))
+    usable_keys = {(r["target"], r["fold"]) for r in usable.collect()
+                   if r["ok"] == 1 and (r["fold"] == -1 or r["parts"] == 2)}
+    train = by_target.filter(F.col("role") == "train")
+    train = train.join(F.broadcast(train.sparkSession.createDataFrame(sorted(usable_keys), "target string, fold int")),
+                       ["target", "fold"], "left_semi")
+    betas = M.fit_logistic_distributed(train.select("target", "fold", *feats, "y"), feats, ["target", "fold"], spec.C)
+    coef_rows = [(t, fo, term, float(b)) for (t, fo), vec in betas.items()
+                 for term, b in zip(["intercept", *feats], vec)]
+    coefs = train.sparkSession.createDataFrame(coef_rows, "target string, fold int, term string, coef double")
+    test = by_target.filter((F.col("role") == "test") & (F.col("fold") >= 0))
+    scored = M.linear_score(coefs.filter(F.col("fold") >= 0), test, [], feats, group=["target", "fold"])
+    auc = (M.roc_auc(scored, ["target", "fold"]).groupBy("target").agg(F.avg("auc").alias("auc")))
+    full = coefs.filter(F.col("fold") == -1).drop("fold")
+    return full.join(F.broadcast(auc), "target", "left").select("target", "term", "coef", "auc")
