@@ -405,3 +405,10 @@ def expanding_percentile_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 def pooled_tactical_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """One tactical model per target over every market's standardised rows, with walk-forward AUC by date blocks."""
     return tactical.pooled_model(tactical.filled_daily(Feeds(spark, base_dir).daily))
+
+
+def real_time_heat_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Look-ahead-free backtest: each month scored from the data fetched by that month's end."""
+    from heatpanel.plans.vintages import real_time_heat_score as run
+    f = Feeds(spark, base_dir)
+    return run(f.pages, f.catalog, read_table(spark, base_dir, "html_pages"), f.workbooks)

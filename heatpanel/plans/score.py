@@ -38,7 +38,7 @@ def side_source_flags(panel: DataFrame, sides: dict[str, DataFrame]) -> DataFram
     return stacked.groupBy("market").agg(*aggs).filter("_in_panel").drop("_in_panel")
 
 
-def filled_panel_with_flags(panel: DataFrame, sides: dict[str, DataFrame]) -> DataFrame:
+def filled_panel_with_flags(panel: DataFrame, sides: dict[str, DataFrame], keys: list[str] = KEYS) -> DataFrame:
     """Spine rows with the side columns attached by exact date, every column carried forward.
 
     Spine and side rows are stacked and grouped once by (market, date).  Flags
@@ -48,31 +48,32 @@ def filled_panel_with_flags(panel: DataFrame, sides: dict[str, DataFrame]) -> Da
     """
     spine_cols = list(PANEL_COLUMNS)
     side_cols = list(SIDE_COLUMNS)
-    parts = [panel.select("market", "date", F.lit(True).alias("_spine"), F.lit(None).cast("string").alias("_src"),
+    keys = list(keys)
+    parts = [panel.select(*keys, "date", F.lit(True).alias("_spine"), F.lit(None).cast("string").alias("_src"),
                           *[F.col(c).cast("double") for c in spine_cols],
                           *[F.lit(None).cast("double").alias(c) for c in side_cols])]
     for name in side_cols:
         if name not in sides:
             continue
         parts.append(sides[name].select(
-            "market", "date", F.lit(False).alias("_spine"), F.lit(name).alias("_src"),
+            *keys, "date", F.lit(False).alias("_spine"), F.lit(name).alias("_src"),
             *[F.lit(None).cast("double").alias(c) for c in spine_cols],
             *[(F.col(name) if c == name else F.lit(None)).cast("double").alias(c) for c in side_cols]))
     stacked = parts[0]
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
     # every market's rows in one partition: later windows reuse this layout
-    stacked = stacked.repartition("market")
-    grouped = (stacked.groupBy("market", "date")
+    stacked = stacked.repartition(*keys)
+    grouped = (stacked.groupBy(*keys, "date")
                .agg(F.bool_or("_spine").alias("_spine"),
                     *[F.bool_or(F.col("_src") == s).alias(f"_has_{s}") for s in side_cols],
                     *[F.first(F.col(c), ignorenulls=True).alias(c) for c in spine_cols + side_cols]))
-    whole = Window.partitionBy("market")
-    flagged = grouped.select("market", "date", "_spine", *spine_cols, *side_cols,
+    whole = Window.partitionBy(*keys)
+    flagged = grouped.select(*keys, "date", "_spine", *spine_cols, *side_cols,
                              *[F.coalesce(F.max(F.col(f"_has_{s}")).over(whole), F.lit(False)).alias(FLAG_OF_SIDE[s])
                                for s in side_cols])
     on_spine = flagged.filter("_spine").drop("_spine")
-    return forward_fill(on_spine, spine_cols + side_cols, keys=KEYS)
+    return forward_fill(on_spine, spine_cols + side_cols, keys=keys)
 
 
 def filled_score_panel(panel: DataFrame, sides: dict[str, DataFrame]) -> DataFrame:
@@ -84,7 +85,7 @@ def with_price(filled: DataFrame) -> DataFrame:
     return filled.withColumn("spx", F.when(F.col("has_long_price"), F.col("sp500_long")).otherwise(F.col("sp500")))
 
 
-def signal_table(filled: DataFrame) -> DataFrame:
+def signal_table(filled: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     """The twelve monthly heat signals per market, from the filled panel with flags.
 
     Higher always means hotter: volatility, credit spread, its change and the
@@ -92,7 +93,7 @@ def signal_table(filled: DataFrame) -> DataFrame:
     """
     f = with_price(filled)
     spx, credit = F.col("spx"), F.col("baa_spread")
-    k = KEYS
+    k = list(keys)
     mom_12m = W.pct_change(spx, 12, k)
     sig = {
         "valuation": F.when(F.col("has_cape"), F.col("cape")).otherwise(-F.col("us_10y_yield")),
@@ -108,33 +109,34 @@ def signal_table(filled: DataFrame) -> DataFrame:
         "margin_yoy": F.when(F.col("has_margin"), W.pct_change(F.col("margin_debt"), 12, k)),
         "macro_gap": mom_12m - W.pct_change(F.col("consumer_sentiment"), 12, k),
     }
-    return f.select("market", "date", *[sig[s].alias(s) for s in SIGNALS])
+    return f.select(*k, "date", *[sig[s].alias(s) for s in SIGNALS])
 
 
-def signal_percentiles(signals: DataFrame, spec: ScoreSpec = ScoreSpec()) -> DataFrame:
+def signal_percentiles(signals: DataFrame, spec: ScoreSpec = ScoreSpec(), keys: list[str] = KEYS) -> DataFrame:
     """Each signal ranked against its own past, 0-100, NULL during the warm-up."""
-    return signals.select("market", "date", *[W.expanding_percentile(F.col(s), KEYS, min_periods=spec.min_periods)
-                                              .alias(s) for s in SIGNALS])
+    return signals.select(*keys, "date", *[W.expanding_percentile(F.col(s), list(keys), min_periods=spec.min_periods)
+                                           .alias(s) for s in SIGNALS])
 
 
-def heat_scores(pct: DataFrame, spec: ScoreSpec = ScoreSpec()) -> DataFrame:
+def heat_scores(pct: DataFrame, spec: ScoreSpec = ScoreSpec(), keys: list[str] = KEYS) -> DataFrame:
     """Pillars (means of their members' percentiles), weighted score and regime; rounded last.
 
     The regime is taken from the unrounded score, then pillars and score are
     rounded half to even.
     """
     pillars = {p: row_mean([F.col(m) for m in members]).alias(p) for p, members in spec.pillars.items()}
-    with_pillars = pct.select("market", "date", *pillars.values())
+    with_pillars = pct.select(*keys, "date", *pillars.values())
     scored = (with_pillars.withColumn("heat_score", weighted_score(spec.weights))
               .withColumn("regime", band("heat_score")))
-    return scored.select("market", "date",
+    return scored.select(*keys, "date",
                          *[round_half_even(F.col(p), spec.places).alias(p) for p in PILLAR_NAMES],
                          round_half_even(F.col("heat_score"), spec.places).alias("heat_score"), "regime")
 
 
-def score_history(panel: DataFrame, sides: dict[str, DataFrame], spec: ScoreSpec = ScoreSpec()) -> DataFrame:
-    filled = filled_panel_with_flags(panel, sides)
-    return heat_scores(signal_percentiles(signal_table(filled), spec), spec)
+def score_history(panel: DataFrame, sides: dict[str, DataFrame], spec: ScoreSpec = ScoreSpec(),
+                  keys: list[str] = KEYS) -> DataFrame:
+    filled = filled_panel_with_flags(panel, sides, keys)
+    return heat_scores(signal_percentiles(signal_table(filled, keys), spec, keys), spec, keys)
 
 
 COMPONENTS = ("heat_score",) + PILLAR_NAMES
