@@ -152,15 +152,17 @@ def pick_columns(cells: DataFrame, headers: DataFrame, rules=FEEDS) -> DataFrame
             role_names.append((r.feed, role, name))
             aggs.append(F.min(F.when((F.col("feed") == r.feed) & keyword_match(F.col("text"), inc, exc),
                                      F.struct("col_idx", "text"))).alias(name))
-    wide = headers.select("market", "feed").join(head.groupBy("market", "feed").agg(*aggs), ["market", "feed"], "left")
-    pieces = [wide.select("market", "feed", F.lit("date").alias("role"), F.col("date").alias("_p"))]
+    wide = headers.select("market", "feed", F.col("sheet_idx").isNotNull().alias("_located")).join(
+        head.groupBy("market", "feed").agg(*aggs), ["market", "feed"], "left")
+    pieces = [wide.select("market", "feed", F.lit("date").alias("role"), F.col("date").alias("_p"), "_located")]
     for feed, role, name in role_names:
         pieces.append(wide.filter(F.col("feed") == feed)
-                      .select("market", "feed", F.lit(role).alias("role"), F.col(name).alias("_p")))
+                      .select("market", "feed", F.lit(role).alias("role"), F.col(name).alias("_p"), "_located"))
     out = pieces[0]
     for p in pieces[1:]:
         out = out.unionByName(p)
-    col_idx = F.when(F.col("role") == "date", F.lit(0)).otherwise(F.col("_p.col_idx"))
+    # the date is column 0 of any located header
+    col_idx = F.when(F.col("role") == "date", F.when(F.col("_located"), F.lit(0))).otherwise(F.col("_p.col_idx"))
     return out.select("market", "feed", "role", col_idx.cast("int").alias("col_idx"),
                       F.col("_p.text").alias("header_text"))
 
