@@ -90,5 +90,12 @@ def materialize(df):
     stay small and a lost executor recomputes from the checkpoint, not from the
     raw feeds.
     """
+    from pyspark import StorageLevel
+
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # a reliable checkpoint writes the data in a second job; keeping the rows
+    # from the first one avoids computing the plan twice
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
