@@ -393,13 +393,9 @@ def hot_market_vintage_panel(spark: SparkSession, base_dir: str, market: str = B
 
 def expanding_percentile_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Expanding percentile of every filled daily value per market and series (long form)."""
-    from heatpanel.operators.align import forward_fill
     from heatpanel.operators.windows import expanding_percentile_long
-    filled = forward_fill(Feeds(spark, base_dir).daily, list(PANEL_COLUMNS), keys=["market"])
-    pairs = ", ".join(f"'{c}', `{c}`" for c in PANEL_COLUMNS)
-    long = (filled.select("market", "date", F.expr(f"stack({len(PANEL_COLUMNS)}, {pairs}) as (series, value)"))
-            .filter(F.col("value").isNotNull()))
-    return expanding_percentile_long(long, ["market", "series"]).select("market", "series", "date", "pct")
+    return expanding_percentile_long(_filled_long(spark, base_dir), ["market", "series"]).select(
+        "market", "series", "date", "pct")
 
 
 def pooled_tactical_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -412,3 +408,22 @@ def real_time_heat_score(spark: SparkSession, base_dir: str) -> DataFrame:
     from heatpanel.plans.vintages import real_time_heat_score as run
     f = Feeds(spark, base_dir)
     return run(f.pages, f.catalog, read_table(spark, base_dir, "html_pages"), f.workbooks)
+
+
+def _filled_long(spark: SparkSession, base_dir: str) -> DataFrame:
+    from heatpanel.operators.align import forward_fill
+    filled = forward_fill(Feeds(spark, base_dir).daily, list(PANEL_COLUMNS), keys=["market"])
+    pairs = ", ".join(f"'{c}', `{c}`" for c in PANEL_COLUMNS)
+    return (filled.select("market", "date", F.expr(f"stack({len(PANEL_COLUMNS)}, {pairs}) as (series, value)"))
+            .filter(F.col("value").isNotNull()))
+
+
+def approx_expanding_percentile_daily(spark: SparkSession, base_dir: str, tolerance: float = 0.009) -> DataFrame:
+    """Expanding percentile of the filled daily series, within 100 * tolerance points, in Spark only.
+
+    Uses the dyadic block decomposition without its smallest blocks (see
+    ``windows.expanding_percentile_blocks``); n and ties are exact.
+    """
+    from heatpanel.operators.windows import expanding_percentile_blocks
+    return expanding_percentile_blocks(_filled_long(spark, base_dir), ["market", "series"],
+                                       tolerance=tolerance).select("market", "series", "date", "pct")

@@ -117,3 +117,68 @@ def expanding_percentile_long(df: DataFrame, keys: Sequence[str], value: str = "
         return res
 
     return df.select(*keys, date, value).groupBy(*keys).applyInPandas(per_key, schema)
+
+
+def expanding_percentile_blocks(df: DataFrame, keys: Sequence[str], value: str = "value", date: str = "date",
+                                min_periods: int = 36, tolerance: float | None = None,
+                                out: str = "pct") -> DataFrame:
+    """Expanding percentile by dyadic decomposition of each row's past, in Spark only.
+
+    The past of the row at position t (0-based among the key's non-null values)
+    is the union of power-of-two blocks given by the set bits of t.  Every row
+    is a member of one block per level; every query row asks each block of its
+    decomposition how many members are smaller than its value.  That count is
+    a running sum in a window over (keys, level, block) ordered by value (query
+    rows sort before equal members, so only strictly smaller ones count), and
+    the pieces are summed per query row.  Rows are copied O(log n) times and no
+    window holds more than one block.
+
+    With ``tolerance`` (e.g. 0.009) the blocks smaller than ``2^k`` with
+    ``2^k <= 2 * tolerance * t`` are not queried; half their size is credited
+    instead, so ``less`` is off by at most ``tolerance * t`` and the percentile
+    by less than ``100 * tolerance`` points.  ``n`` and ``equal`` are exact.
+    """
+    keys = list(keys)
+    levels = F.sequence(F.lit(0), F.lit(40))
+    base = df.select(*keys, date, F.col(value).alias("_v"))
+    base = (base.withColumn("_t", F.row_number().over(Window.partitionBy(*keys).orderBy(date)) - 1)
+            .withColumn("_eq", F.row_number().over(Window.partitionBy(*keys, "_v").orderBy(date)))
+            .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys))))
+    t = F.col("_t")
+    if tolerance is None:
+        k = F.lit(0)
+        max_block = None
+    else:
+        span = t * F.lit(2 * tolerance)
+        k = F.when(span >= 1, F.floor(F.log2(span))).otherwise(F.lit(0)).cast("int")
+        max_block = int(1.0 / tolerance) + 1
+    base = base.withColumn("_k", k)
+    # members: row p sits in block p >> l of level l, kept only if some query can use that block
+    members = base.select(*keys, "_v", "_n", "_t", F.explode(levels).alias("_l"))
+    blk = F.expr("shiftright(_t, _l)")
+    useful = (blk + 1) * F.expr("shiftleft(cast(1 as bigint), _l)") <= F.col("_n") - 1
+    if max_block is not None:
+        useful = useful & (blk <= max_block)
+    members = members.filter(useful).select(*keys, "_l", blk.alias("_b"), "_v", F.lit(1).alias("_p"),
+                                            F.lit(None).cast("long").alias("_q"))
+    # queries: one per set bit l >= k of t, plus one empty piece so every row is present
+    queries = base.select(*keys, "_v", "_t", "_k", F.explode(levels).alias("_l"))
+    bit_set = F.expr("shiftright(_t, _l) & 1") == 1
+    queries = queries.filter(bit_set & (F.col("_l") >= F.col("_k"))).select(
+        *keys, "_l", (F.expr("shiftright(_t, _l)") - 1).alias("_b"), "_v", F.lit(0).alias("_p"),
+        F.col("_t").cast("long").alias("_q"))
+    empty = base.select(*keys, F.lit(-1).alias("_l"), F.lit(-1).cast("long").alias("_b"), "_v",
+                        F.lit(0).alias("_p"), F.col("_t").cast("long").alias("_q"))
+    both = members.unionByName(queries.withColumn("_b", F.col("_b").cast("long"))) \
+        .unionByName(empty)
+    both = both.withColumn("_b", F.col("_b").cast("long"))
+    w = (Window.partitionBy(*keys, "_l", "_b").orderBy("_v", "_p")
+         .rowsBetween(Window.unboundedPreceding, 0))
+    counted = both.withColumn("_below", F.sum("_p").over(w)).filter(F.col("_p") == 0)
+    less = counted.groupBy(*keys, F.col("_q").alias("_t")).agg(F.sum("_below").alias("_less"))
+    j = base.join(less, [*keys, "_t"])
+    dropped = F.col("_t") - F.expr("shiftleft(shiftright(_t, _k), _k)")
+    lt = F.col("_less") + dropped / F.lit(2.0)
+    n = F.col("_t") + 1
+    pct = (lt + (F.col("_eq") + F.lit(1)) / F.lit(2)) / n * F.lit(100)
+    return j.select(*keys, date, F.when(n >= min_periods, pct).alias(out))

@@ -145,3 +145,21 @@ def test_row_mean_and_weighted_score(spark):
     r = df.select(row_mean([F.col("a"), F.col("b"), F.col("c")]).alias("m"),
                   weighted_score({"a": 0.5, "b": 0.5}).alias("w")).first()
     assert r["m"] == 20 and r["w"] is None
+
+
+def test_dyadic_percentile_exact_and_bounded(spark):
+    import random
+    rnd = random.Random(9)
+    d0 = dt.date(2001, 1, 1)
+    # made-up series with ties, long enough for the approximation to drop blocks
+    rows = [("k", d0 + dt.timedelta(days=i), float(rnd.randint(0, 60))) for i in range(1500)]
+    df = spark.createDataFrame(rows, "market string, date date, value double")
+    ref = {r["date"]: r["pct"] for r in W.expanding_percentile_long(df, ["market"]).collect()}
+    exact = {r["date"]: r["pct"] for r in W.expanding_percentile_blocks(df, ["market"]).collect()}
+    approx = {r["date"]: r["pct"] for r in W.expanding_percentile_blocks(df, ["market"], tolerance=0.009).collect()}
+    for day, want in ref.items():
+        if want is None or math.isnan(want):
+            assert exact[day] is None and approx[day] is None
+        else:
+            assert exact[day] == want
+            assert abs(approx[day] - want) < 1.0
