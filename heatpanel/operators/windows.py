@@ -159,24 +159,28 @@ def expanding_percentile_blocks(df: DataFrame, keys: Sequence[str], value: str =
     useful = (blk + 1) * F.expr("shiftleft(cast(1 as bigint), _l)") <= F.col("_n") - 1
     if max_block is not None:
         useful = useful & (blk <= max_block)
-    members = members.filter(useful).select(*keys, "_l", blk.alias("_b"), "_v", F.lit(1).alias("_p"),
-                                            F.lit(None).cast("long").alias("_q"))
+    carry = [F.lit(None).cast("long").alias("_q"), F.lit(None).cast("date").alias("_d"),
+             F.lit(None).cast("int").alias("_e"), F.lit(None).cast("int").alias("_kk")]
+    members = members.filter(useful).select(*keys, "_l", blk.alias("_b"), "_v", F.lit(1).alias("_p"), *carry)
     # queries: one per set bit l >= k of t, plus one empty piece so every row is present
-    queries = base.select(*keys, "_v", "_t", "_k", F.explode(levels).alias("_l"))
+    queries = base.select(*keys, "_v", "_t", "_k", date, "_eq", F.explode(levels).alias("_l"))
+    own = [F.col("_t").cast("long").alias("_q"), F.col(date).alias("_d"), F.col("_eq").cast("int").alias("_e"),
+           F.col("_k").cast("int").alias("_kk")]
     bit_set = F.expr("shiftright(_t, _l) & 1") == 1
     queries = queries.filter(bit_set & (F.col("_l") >= F.col("_k"))).select(
-        *keys, "_l", (F.expr("shiftright(_t, _l)") - 1).alias("_b"), "_v", F.lit(0).alias("_p"),
-        F.col("_t").cast("long").alias("_q"))
+        *keys, "_l", (F.expr("shiftright(_t, _l)") - 1).alias("_b"), "_v", F.lit(0).alias("_p"), *own)
+    # every row also asks an empty piece, so it reaches the final aggregation without a join
     empty = base.select(*keys, F.lit(-1).alias("_l"), F.lit(-1).cast("long").alias("_b"), "_v",
-                        F.lit(0).alias("_p"), F.col("_t").cast("long").alias("_q"))
+                        F.lit(0).alias("_p"), *own)
     both = members.unionByName(queries.withColumn("_b", F.col("_b").cast("long"))) \
         .unionByName(empty)
     both = both.withColumn("_b", F.col("_b").cast("long"))
     w = (Window.partitionBy(*keys, "_l", "_b").orderBy("_v", "_p")
          .rowsBetween(Window.unboundedPreceding, 0))
     counted = both.withColumn("_below", F.sum("_p").over(w)).filter(F.col("_p") == 0)
-    less = counted.groupBy(*keys, F.col("_q").alias("_t")).agg(F.sum("_below").alias("_less"))
-    j = base.join(less, [*keys, "_t"])
+    j = (counted.groupBy(*keys, F.col("_q").alias("_t"), F.col("_d").alias(date), F.col("_e").alias("_eq"),
+                         F.col("_kk").alias("_k"))
+         .agg(F.sum("_below").alias("_less")))
     dropped = F.col("_t") - F.expr("shiftleft(shiftright(_t, _k), _k)")
     lt = F.col("_less") + dropped / F.lit(2.0)
     n = F.col("_t") + 1
