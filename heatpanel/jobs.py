@@ -236,6 +236,11 @@ def history_json_export(spark: SparkSession, base_dir: str, out_dir: str | None
     return back
 
 
+def pillar_contributions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Points each pillar adds to the heat score of every scored market-month, and its share."""
+    return score.pillar_contributions(Feeds(spark, base_dir).percentiles)
+
+
 def latest_score_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return score.latest_rows(Feeds(spark, base_dir).scores)
 

@@ -175,3 +175,18 @@ def latest_rows(scores: DataFrame, n: int = 6) -> DataFrame:
     w = Window.partitionBy("market").orderBy(F.col("date").desc())
     return (scores.withColumn("rank_from_end", F.row_number().over(w)).filter(F.col("rank_from_end") <= n)
             .select("market", "date", F.col("rank_from_end").cast("int"), *PILLAR_NAMES, "heat_score", "regime"))
+
+
+def pillar_contributions(pct: DataFrame, spec: ScoreSpec = ScoreSpec()) -> DataFrame:
+    """Each pillar's weighted share of the score per market and month (points out of 100).
+
+    ``weight * pillar`` from the unrounded pillars; the five parts add up to the
+    unrounded score on scored months.  Rows only for months with a score.
+    """
+    pillars = {p: row_mean([F.col(m) for m in members]) for p, members in spec.pillars.items()}
+    wide = pct.select("market", "date", *[v.alias(p) for p, v in pillars.items()])
+    wide = wide.withColumn("_score", weighted_score(spec.weights)).filter(F.col("_score").isNotNull())
+    pairs = ", ".join(f"'{p}', `{p}` * {spec.weights[p]}" for p in PILLAR_NAMES)
+    return (wide.select("market", "date", "_score", F.expr(f"stack({len(PILLAR_NAMES)}, {pairs}) as (pillar, points)"))
+            .select("market", "date", "pillar", "points",
+                    (F.col("points") / F.col("_score")).alias("share")))
