@@ -104,7 +104,7 @@ def data_freshness(coverage: DataFrame, stale_days: int = 45) -> DataFrame:
             .withColumn("stale", F.col("lag_days") > stale_days))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables registered as views under
+# Check SQL (DuckDB dialect) over the raw tables registered as views under
 # their own names.  Tests compare the Spark jobs with these statements.
 USABLE_OBSERVATIONS_SQL = r"""
 WITH pages AS (

@@ -1,4 +1,4 @@
-"""API-page ingest compared with its reference SQL (DuckDB) on two table sets."""
+"""API-page ingest compared with its DuckDB check SQL on two table sets."""
 
 import datetime as dt
 import decimal
@@ -60,7 +60,7 @@ PARAMS = [(c, "sf0.001") for c in CASES] + [(c, "odd") for c in ("quarantine", "
 
 
 @pytest.mark.parametrize("case,scale", PARAMS)
-def test_matches_reference_sql(spark, scale, case):
+def test_matches_duckdb_sql(spark, scale, case):
     folder = data_dir(scale)
     pages, cat = read_table(spark, folder, "api_pages"), read_table(spark, folder, "series_catalog")
     build, sql = CASES[case]
