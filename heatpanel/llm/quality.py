@@ -113,7 +113,7 @@ def model_from_moments(counts, sums, products, to_pooled: float = 0.5, to_diagon
 
 
 def fit_quality_model(labelled: DataFrame) -> QualityModel:
-    """Fit on all rows of ``labelled`` (text, quality); rows whose quality is not 0 or 1 are left out.
+    """Fit on all rows of ``labelled`` (statistics, quality); rows whose quality is not 0 or 1 are left out.
 
     Spark adds up the moments; only two small matrices reach the driver.
     """
@@ -122,14 +122,14 @@ def fit_quality_model(labelled: DataFrame) -> QualityModel:
     def moments(batches):
         total = np.zeros((2, d + 1, d + 1))
         for b in batches:
-            x = np.column_stack([np.ones(len(b)), np.vstack(b["x"])]) if len(b) else np.zeros((0, d + 1))
+            x = np.column_stack([np.ones(len(b)), np.vstack(b["statistics"])]) if len(b) else np.zeros((0, d + 1))
             for k in (0, 1):
                 own = x[b["quality"].to_numpy() == k]
                 total[k] += own.T @ own
         at = np.arange(total.size)
         yield pd.DataFrame({"cell": at, "value": total.ravel()})
 
-    cells = (labelled.where("quality in (0, 1)").select(F.col("quality").cast("int"), statistics_of("text").alias("x"))
+    cells = (labelled.where("quality in (0, 1)").select(F.col("quality").cast("int"), "statistics")
              .mapInPandas(moments, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value")).collect())
     total = np.zeros(2 * (d + 1) ** 2)
     for r in cells:
@@ -154,9 +154,12 @@ def is_held_out(doc_id: str | Column = "doc_id") -> Column:
 
 
 def model_for(documents: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fit on the labelled documents that are not held out."""
+    """Fit on the labelled documents that are not held out.
+
+    Texts are reduced to their statistics before the join, so no text is moved.
+    """
     known = labels.select("doc_id", "quality").where(~is_held_out())
-    return fit_quality_model(documents.select("doc_id", "text").join(known, "doc_id"))
+    return fit_quality_model(documents.select("doc_id", statistics_of("text").alias("statistics")).join(known, "doc_id"))
 
 
 def score_documents(spark: SparkSession, base_dir: str) -> DataFrame:
