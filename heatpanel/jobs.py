@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from heatpanel import sinks
 from heatpanel.plans import analytics, html_jobs, ingest, score, tactical
 from heatpanel.plans.feeds import Feeds
-from heatpanel.session import materialize, scratch_path
+from heatpanel.session import materialize, scratch_path, stored
+from heatpanel.sources import api_pages
 from heatpanel.sources.tables import read_table
 from heatpanel.spec import PANEL_COLUMNS, SIDE_COLUMNS
 
@@ -73,8 +74,10 @@ def macro_panel_job(spark: SparkSession, base_dir: str, out_dir: str | None = No
     out = _out(spark, out_dir, "macro_panel_job")
     pages = read_table(spark, base_dir, "api_pages")
     catalog = read_table(spark, base_dir, "series_catalog")
-    sinks.write_table(ingest.page_quarantine(pages, catalog), f"{out}/quarantine", partition=None)
-    sinks.write_table(ingest.daily_macro_panel(pages, catalog), f"{out}/daily_panel")
+    # bodies are parsed once; both tables come from the stored result
+    checked = stored(api_pages.page_checks(pages, catalog).drop("body", "page_offset"), "checked-pages")
+    sinks.write_table(api_pages.rejected_pages(checked), f"{out}/quarantine", partition=None)
+    sinks.write_table(ingest.daily_macro_panel(checked, catalog), f"{out}/daily_panel")
     daily = sinks.read_table_back(spark, f"{out}/daily_panel", MONTHLY_COLUMNS)
     sinks.write_table(ingest.month_end_panel(daily), f"{out}/month_end_panel")
     return sinks.read_table_back(spark, f"{out}/month_end_panel", MONTHLY_COLUMNS)
@@ -214,9 +217,8 @@ def heat_score_job(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     sinks.write_table(scores, f"{out}/score_history")
     history = sinks.read_table_back(spark, f"{out}/score_history", SCORE_COLUMNS)
     flags = score.side_source_flags(monthly, sides)
-    sinks.write_json_per_market(score.history_json(history, flags).select(
-        "market", F.to_json(F.struct("records", "last_updated", "has_cape", "has_margin", "has_naaim", "has_aaii"))
-        .alias("doc")), f"{out}/history_json", "doc")
+    docs = score.history_json(history, flags).select("market", score.history_document().alias("doc"))
+    sinks.write_json_per_market(docs, f"{out}/history_json", "doc")
     return history
 
 
@@ -232,7 +234,7 @@ def history_json_export(spark: SparkSession, base_dir: str, out_dir: str | None
     sinks.write_table(hist, f"{out}/history")
     back = spark.read.parquet(f"{out}/history").select(
         "market", "records", "last_updated", "has_cape", "has_margin", "has_naaim", "has_aaii")
-    sinks.write_json_per_market(back, f"{out}/json", "records")
+    sinks.write_json_per_market(back.select("market", score.history_document().alias("doc")), f"{out}/json", "doc")
     return back
 
 
@@ -265,13 +267,34 @@ def regime_spells(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def heat_forward_returns(spark: SparkSession, base_dir: str) -> DataFrame:
     f = Feeds(spark, base_dir)
-    return analytics.forward_returns(f.scores, score.with_price(f.filled).select("market", "date", "spx"))
+    return analytics.forward_returns(f.scores, _prices(f))
 
 
 def market_heat_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.market_rank(Feeds(spark, base_dir).scores)
 
 
+def _prices(f: Feeds) -> DataFrame:
+    return score.with_price(f.filled).select("market", "date", "spx")
+
+
+def historical_analogues(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five past months most like each market's latest reading, and the price change after them."""
+    f = Feeds(spark, base_dir)
+    return analytics.historical_analogues(f.scores, _prices(f))
+
+
+def score_blocker_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which pillars keep a market's months from being scored."""
+    return analytics.score_blockers(Feeds(spark, base_dir).scores)
+
+
+def signal_predictive_power(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well each heat signal ranks markets by the price change that follows."""
+    f = Feeds(spark, base_dir)
+    return analytics.signal_power(f.percentiles, _prices(f))
+
+
 def signal_quantiles_cross_market(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.signal_quantiles(Feeds(spark, base_dir).signals)
 
@@ -366,19 +389,19 @@ def stream_observation_upsert(spark: SparkSession, base_dir: str, state_dir: str
     """API pages read as a stream and upserted into the current observation table."""
     from heatpanel.streaming.observations import stream_upsert
     state = _out(spark, state_dir, "stream_observation_upsert")
-    store = stream_upsert(spark, base_dir, read_table(spark, base_dir, "series_catalog"), state)
+    store = stream_upsert(spark, f"{base_dir}/api_pages.parquet", read_table(spark, base_dir, "series_catalog"), state)
     return store.table()
 
 
 def stream_month_end_panel(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     from heatpanel.streaming.panels import stream_month_end_panel as run
     state = _out(spark, state_dir, "stream_month_end_panel")
-    return run(spark, base_dir, read_table(spark, base_dir, "series_catalog"), state)
+    return run(spark, f"{base_dir}/api_pages.parquet", read_table(spark, base_dir, "series_catalog"), state)
 
 
 def stream_fetch_failures(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     from heatpanel.streaming.panels import stream_fetch_failures as run
-    return run(spark, base_dir, _out(spark, state_dir, "stream_fetch_failures"))
+    return run(spark, f"{base_dir}/api_pages.parquet", _out(spark, state_dir, "stream_fetch_failures"))
 
 
 def point_in_time_month_panel(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -390,10 +413,9 @@ BENCHMARK_MARKET = "MK000000"
 
 
 def hot_market_vintage_panel(spark: SparkSession, base_dir: str, market: str = BENCHMARK_MARKET) -> DataFrame:
-    """Coverage gaps of the benchmark market's refetch windows (its panel: ``vintages.hot_market_panel``)."""
-    from heatpanel.plans.vintages import refetch_coverage_gaps
-    return refetch_coverage_gaps(read_table(spark, base_dir, "api_pages"),
-                                 read_table(spark, base_dir, "series_catalog"), market)
+    """Daily panel of the benchmark market from its refetch windows, with the coverage gaps that end before each date."""
+    from heatpanel.plans.vintages import hot_market_panel
+    return hot_market_panel(read_table(spark, base_dir, "api_pages"), read_table(spark, base_dir, "series_catalog"), market)
 
 
 def expanding_percentile_daily(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -61,11 +61,16 @@ def expanding_percentile(c: Column, keys: Sequence[str], date: str = "date", min
     :func:`expanding_percentile_long` handles long daily series.
     """
     hist = F.collect_list(c).over(past(keys, date))
-    n = F.size(hist)
-    less = F.size(F.filter(hist, lambda v: v < c))
-    equal = F.size(F.filter(hist, lambda v: v == c))
-    pct = (less + (equal + F.lit(1)) / F.lit(2)) / n * F.lit(100)
-    return F.when(c.isNotNull() & (n >= min_periods), pct)
+
+    def rank(past_values: Column) -> Column:
+        n = F.size(past_values)
+        less = F.size(F.filter(past_values, lambda v: v < c))
+        equal = F.size(F.filter(past_values, lambda v: v == c))
+        pct = (less + (equal + F.lit(1)) / F.lit(2)) / n * F.lit(100)
+        return F.when(c.isNotNull() & (n >= min_periods), pct)
+
+    # bound to one lambda variable, so that the array is built once per row and not once per use
+    return F.get(F.transform(F.array(hist), rank), F.lit(0))
 
 
 def _expanding_pct_numpy(values: np.ndarray, min_periods: int, block: int = 256) -> np.ndarray:

@@ -9,7 +9,7 @@ holds a bounded amount of data however many markets there are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatpanel.functions.scalars import band, iso_date, round_half_even
@@ -170,6 +170,12 @@ def history_json(scores: DataFrame, flags: DataFrame) -> DataFrame:
                     "has_cape", "has_margin", "has_naaim", "has_aaii"))
 
 
+def history_document() -> Column:
+    """One JSON document from a row of :func:`history_json`: the records as an array, last date and flags."""
+    rest = F.to_json(F.struct("last_updated", "has_cape", "has_margin", "has_naaim", "has_aaii"), {"ignoreNullFields": "false"})
+    return F.concat(F.lit('{"records":'), F.col("records"), F.lit(","), rest.substr(F.lit(2), F.length(rest)))
+
+
 def latest_rows(scores: DataFrame, n: int = 6) -> DataFrame:
     """The last ``n`` rows of each market (warm-up rows included), 1 = latest."""
     w = Window.partitionBy("market").orderBy(F.col("date").desc())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,14 +27,20 @@ def write_table(df: DataFrame, path: str, partition: str | None = "market", sort
 def read_table_back(spark: SparkSession, path: str, columns: list[str], schema: str | None = None) -> DataFrame:
     """Read a written table; with ``schema`` an empty (or absent) table reads as zero rows."""
     if schema is not None:
-        from pyspark.errors import AnalysisException
-        try:
-            return spark.read.schema(schema).parquet(path).select(*columns)
-        except AnalysisException:
-            return spark.createDataFrame([], schema).select(*columns)
+        return read_or_empty(spark, path, schema).select(*columns)
     return spark.read.parquet(path).select(*columns)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows where nothing was written yet; any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_csv_per_market(df: DataFrame, path: str, columns: list[str]) -> None:
     """One headed CSV per market (folder ``market=<id>``), date ascending, NULL as an empty field.
 

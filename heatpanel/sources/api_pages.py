@@ -38,7 +38,8 @@ def decode_pages(pages: DataFrame) -> DataFrame:
     out = pages.withColumn("doc", doc)
     json_ok = (F.when(F.col("doc").isNull(), F.lit(False))
                .when(F.col("doc._corrupt_record").isNull(), F.lit(True))
-               .otherwise(F.json_object_keys("body").isNotNull() | F.json_array_length("body").isNotNull()))
+               .otherwise(F.json_object_keys("body").isNotNull() | F.json_array_length("body").isNotNull()
+                          | F.try_parse_json("body").isNotNull()))
     has_obs = F.col("doc._corrupt_record").isNull() & F.col("doc.observations").isNotNull()
     return (out.withColumn("json_ok", json_ok)
                .withColumn("has_obs", F.coalesce(has_obs, F.lit(False)))
@@ -103,5 +104,10 @@ def page_checks(pages: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def quarantine(pages: DataFrame, catalog: DataFrame) -> DataFrame:
     """Pages that cannot be used, with the first failing reason."""
-    return (page_checks(pages, catalog).filter(F.col("reason").isNotNull())
+    return rejected_pages(page_checks(pages, catalog))
+
+
+def rejected_pages(checked: DataFrame) -> DataFrame:
+    """The rejected ones of pages that :func:`page_checks` has gone through."""
+    return (checked.filter(F.col("reason").isNotNull())
             .select("page_id", "market", "series_code", "fetched_at", "http_status", "reason"))
