@@ -89,9 +89,7 @@ def series_csv_export(spark: SparkSession, base_dir: str, out_dir: str | None =
     panel = Feeds(spark, base_dir).monthly
     cols = ["date", *PANEL_COLUMNS]
     sinks.write_csv_per_market(panel, f"{out}/csv", cols)
-    schema = "date date, " + ", ".join(f"{c} double" for c in PANEL_COLUMNS) + ", market string"
-    back = spark.read.schema(schema).option("header", True).option("nullValue", "").csv(f"{out}/csv")
-    return back.select(*MONTHLY_COLUMNS)
+    return sinks.read_series_csv(spark, f"{out}/csv", PANEL_COLUMNS)
 
 
 # ---------------------------------------------------------------- html and workbooks
@@ -238,6 +236,30 @@ def history_json_export(spark: SparkSession, base_dir: str, out_dir: str | None
     return back
 
 
+def publish_scores(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+    """Score the CSV series below ``csv_dir`` and write one history document per market.
+
+    ``panel`` holds the month-end panel; each side series has a folder of its
+    name, which is absent where no market has that source.
+    """
+    panel = sinks.read_series_csv(spark, f"{csv_dir}/panel", PANEL_COLUMNS)
+    sides = {name: sinks.read_series_csv(spark, f"{csv_dir}/{name}", [name]) for name in SIDE_COLUMNS}
+    history = score.history_json(materialize(score.score_history(panel, sides)), score.side_source_flags(panel, sides))
+    documents = stored(history.select("market", score.history_document().alias("document")), "history-documents")
+    sinks.write_json_per_market(documents, out_dir, "document")
+    return documents
+
+
+def publish_scores_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publication half of the monthly run: series as CSV files, then from these alone the history documents."""
+    out = _out(spark, out_dir, "publish_scores_job")
+    f = Feeds(spark, base_dir)
+    sinks.write_csv_per_market(f.monthly, f"{out}/csv/panel", ["date", *PANEL_COLUMNS])
+    for name, series in f.sides.items():
+        sinks.write_csv_per_market(series, f"{out}/csv/{name}", ["date", name])
+    return publish_scores(spark, f"{out}/csv", f"{out}/history_json")
+
+
 def pillar_contributions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Points each pillar adds to the heat score of every scored market-month, and its share."""
     return score.pillar_contributions(Feeds(spark, base_dir).percentiles)
@@ -351,9 +373,11 @@ def feature_contributions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tactical_report_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Daily API pages to one tactical report per market: report table plus one JSON file each."""
+    """Daily API pages to one tactical report per market: report table, one JSON file each, and a status table."""
     out = _out(spark, out_dir, "tactical_report_job")
-    sinks.write_table(_model(spark, base_dir).report(), f"{out}/report", sort=())
+    model = _model(spark, base_dir)
+    sinks.write_table(model.status(), f"{out}/status", partition=None)
+    sinks.write_table(model.report(), f"{out}/report", sort=())
     back = spark.read.parquet(f"{out}/report").select(
         "market", "as_of", "p_rally", "p_decline", "net", "auc_rally", "auc_decline", "contributions",
         "n_samples", "history_start", "credit_series", "asymmetry")
@@ -361,6 +385,11 @@ def tactical_report_job(spark: SparkSession, base_dir: str, out_dir: str | None
     return back
 
 
+def tactical_backtest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often prices rose or fell by 5 % after each out-of-sample reading, over all markets."""
+    return tactical.backtest(tactical.filled_daily(Feeds(spark, base_dir).daily))
+
+
 def report_json_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     out = _out(spark, out_dir, "report_json_export")
     docs = tactical.report_json(_model(spark, base_dir).report())
@@ -433,8 +462,16 @@ def pooled_tactical_model(spark: SparkSession, base_dir: str) -> DataFrame:
 def real_time_heat_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Look-ahead-free backtest: each month scored from the data fetched by that month's end."""
     from heatpanel.plans.vintages import real_time_heat_score as run
-    f = Feeds(spark, base_dir)
-    return run(f.pages, f.catalog, read_table(spark, base_dir, "html_pages"), f.workbooks)
+    return run(*[read_table(spark, base_dir, t) for t in ("api_pages", "series_catalog", "html_pages", "workbook_files")])
+
+
+def score_revision_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which published scores each monthly run added, revised or withdrew."""
+    from heatpanel.plans.vintages import run_months, score_revisions, scores_as_of
+    pages, catalog, html, files = (read_table(spark, base_dir, t)
+                                   for t in ("api_pages", "series_catalog", "html_pages", "workbook_files"))
+    first, last = run_months(pages, html, files)
+    return score_revisions(scores_as_of(pages, catalog, html, files, first, last), last)
 
 
 def _filled_long(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -110,9 +110,19 @@ def _all_used_present() -> F.Column:
     return core & (F.col("credit_series").isNull() | cred)
 
 
+def _trainable() -> F.Column:
+    return _all_used_present() & F.col("rally").isNotNull() & F.col("decline").isNotNull()
+
+
 def training_rows(features: DataFrame) -> DataFrame:
     """Rows with every used feature and both labels present (features kept with credit_series)."""
-    return features.filter(_all_used_present() & F.col("rally").isNotNull() & F.col("decline").isNotNull())
+    return features.filter(_trainable())
+
+
+def _by_target(rows: DataFrame) -> DataFrame:
+    """Standardised rows once per target, with its label as ``y``."""
+    return rows.select("market", "fold", *ALL_FEATURES, F.inline(F.array(*[
+        F.struct(F.lit(t).alias("target"), F.col(t).alias("y")) for t in TARGETS])))
 
 
 class TacticalModel:
@@ -149,28 +159,17 @@ class TacticalModel:
         long = self.scalers.select("market", "fold", F.expr(f"stack({len(ALL_FEATURES)}, {pairs}) as (feature, mean, scale)"))
         return long.filter(F.col("mean").isNotNull())
 
-    def _fit_input(self) -> DataFrame:
-        stacked = self.z.filter(F.col("role") == "train").select(
-            "market", "fold", *ALL_FEATURES, F.explode(F.array(*[
-                F.struct(F.lit(t).alias("target"), F.col(t).alias("y")) for t in TARGETS])).alias("_t"))
-        return stacked.select("market", F.col("_t.target").alias("target"), "fold", *ALL_FEATURES,
-                              F.col("_t.y").alias("y"))
-
     def fold_logistic_fits(self) -> DataFrame:
         """Coefficients for every usable fold and for fold -1 (all training rows, both classes)."""
         if self._fits is None:
             usable = self.fold_class_check().filter("usable").select("market", "target", "fold")
-            fits = self._keep(M.fit_groups(self._fit_input(), KEYS, ALL_FEATURES, self.spec.C))
+            fits = self._keep(M.fit_groups(_by_target(self.z.filter(F.col("role") == "train")), KEYS, ALL_FEATURES, self.spec.C))
             keep = fits.join(usable, ["market", "target", "fold"], "left_semi")
             self._fits = keep.unionByName(fits.filter(F.col("fold") == -1))
         return self._fits
 
     def _test_scores(self, fits: DataFrame) -> DataFrame:
-        test = self.z.filter(F.col("role") == "test").select(
-            "market", "fold", *ALL_FEATURES, F.explode(F.array(*[
-                F.struct(F.lit(t).alias("target"), F.col(t).alias("y")) for t in TARGETS])).alias("_t"))
-        test = test.select("market", F.col("_t.target").alias("target"), "fold", *ALL_FEATURES,
-                           F.col("_t.y").alias("y"))
+        test = _by_target(self.z.filter(F.col("role") == "test"))
         return M.linear_score(fits.filter(F.col("fold") >= 0), test, KEYS, ALL_FEATURES)
 
     def walk_forward_auc(self, fits: DataFrame | None = None, binned: int | None = None) -> DataFrame:
@@ -186,6 +185,14 @@ class TacticalModel:
         return (grid.join(means, ["market", "target"], "left")
                 .select("market", "target", "auc", F.coalesce(F.col("n_folds"), F.lit(0)).alias("n_folds")))
 
+    def status(self) -> DataFrame:
+        """Per market: 'ok', or why it gets no probabilities ('no_training_rows', 'single_class')."""
+        label = {t: F.when(_trainable(), F.col(t)) for t in TARGETS}
+        both = [F.min(c) < F.max(c) for c in label.values()]
+        return self.features.groupBy("market").agg(
+            F.when(F.count(label["rally"]) == 0, "no_training_rows").when(both[0] & both[1], "ok")
+            .otherwise("single_class").alias("status"))
+
     def latest_row(self) -> DataFrame:
         """Per market, the latest row whose used features are all present (labels not needed)."""
         ok = self.features.filter(_all_used_present())
@@ -255,6 +262,36 @@ class TacticalModel:
                           "credit_series", asymmetry_band(net_r).alias("asymmetry"))
 
 
+def backtest(filled: DataFrame, spec: TacticalSpec = TacticalSpec()) -> DataFrame:
+    """What prices did after each tactical label, over the walk-forward test rows of all markets.
+
+    A training row whose label looks ``horizon`` rows ahead into the test block
+    is left out, because its outcome was not known when the block began.  Folds
+    whose remaining rows lack a class of either target are skipped.
+    """
+    order = Window.partitionBy("market").orderBy("date")
+    features = tactical_features(filled, spec, keep_choice=True).withColumn("known_on", F.lead("date", spec.horizon).over(order))
+    folds = M.assign_folds(training_rows(features), KEYS, n_splits=spec.n_splits, gap=spec.gap, with_full=False)
+    whole = Window.partitionBy("market", "fold")
+    test_start = F.min(F.when(F.col("role") == "test", F.col("date"))).over(whole)
+    folds = folds.withColumn("_start", test_start).filter((F.col("role") == "test") | (F.col("known_on") < F.col("_start")))
+    both = F.lit(True)
+    for t in TARGETS:
+        label = F.when(F.col("role") == "train", F.col(t))
+        both = both & (F.min(label).over(whole) < F.max(label).over(whole))
+    folds = materialize(folds.withColumn("_both", both).filter("_both").select("market", "fold", "role", *ALL_FEATURES, *TARGETS))
+    z = M.standardize(folds, M.scalers(folds, KEYS, ALL_FEATURES), KEYS, ALL_FEATURES)
+    fits = materialize(M.fit_groups(_by_target(z.filter(F.col("role") == "train")), KEYS, ALL_FEATURES, spec.C))
+    rows = z.filter(F.col("role") == "test")
+    for t in TARGETS:
+        own = fits.filter(F.col("target") == t).drop("target")
+        rows = M.linear_score(own, rows, KEYS, ALL_FEATURES, group=["fold"]).withColumnRenamed("p", f"p_{t}")
+    net = F.col("p_rally") - F.col("p_decline")
+    return (rows.select("market", *TARGETS, net.alias("net"), asymmetry_band(round_half_even(net, 4)).alias("asymmetry"))
+            .groupBy("asymmetry").agg(F.count(F.lit(1)).alias("n"), F.countDistinct("market").alias("n_markets"),
+                                      F.avg("net").alias("mean_net"), *[F.avg(t).alias(f"share_{t}") for t in TARGETS]))
+
+
 REPORT_FIELDS = ("as_of", "p_rally", "p_decline", "net", "auc_rally", "auc_decline", "contributions", "n_samples",
                  "history_start", "credit_series")
 
@@ -269,8 +306,8 @@ def report_json(report: DataFrame) -> DataFrame:
 def pooled_model(filled: DataFrame, spec: TacticalSpec = TacticalSpec(), n_blocks: int = 6) -> DataFrame:
     """One logistic model per target over all markets' rows (six core features, z-scored per market).
 
-    Folds cut the sorted distinct dates into ``n_blocks`` equal blocks; fold j
-    tests block j + 1 and trains on the blocks before it.  The fits use the
+    Folds cut the sorted distinct dates into ``n_blocks`` equal blocks, of which the
+    first takes the remainder; fold j tests block j + 1 and trains on those before it.  The fits use the
     distributed Newton iteration, so no group is ever gathered into one task.
     Output: (target, term, coef) of the all-rows fit, with the mean AUC of the
     usable folds repeated on each row.
@@ -290,7 +327,9 @@ def pooled_model(filled: DataFrame, spec: TacticalSpec = TacticalSpec(), n_block
     dates = z.select("date").distinct()
     pos = F.row_number().over(Window.orderBy("date")) - 1
     n = F.count(F.lit(1)).over(Window.partitionBy(F.lit(1)))
-    blocks = dates.select("date", F.floor(pos * F.lit(n_blocks) / n).cast("int").alias("block"))
+    size = F.floor(n / n_blocks)
+    from_end = F.when(size > 0, F.floor((n - 1 - pos) / size))
+    blocks = dates.select("date", F.greatest(n_blocks - 1 - F.coalesce(from_end, F.lit(n_blocks)), F.lit(0)).cast("int").alias("block"))
     zb = z.join(F.broadcast(blocks), "date")
     member = F.explode(F.array(*[F.struct(F.lit(j).alias("fold"),
                                           F.when(F.lit(j) == -1, F.lit("train"))
@@ -316,6 +355,6 @@ def pooled_model(filled: DataFrame, spec: TacticalSpec = TacticalSpec(), n_block
     coefs = train.sparkSession.createDataFrame(coef_rows, "target string, fold int, term string, coef double")
     test = by_target.filter((F.col("role") == "test") & (F.col("fold") >= 0))
     scored = M.linear_score(coefs.filter(F.col("fold") >= 0), test, [], feats, group=["target", "fold"])
-    auc = (M.roc_auc(scored, ["target", "fold"]).groupBy("target").agg(F.avg("auc").alias("auc")))
+    auc = (M.roc_auc(scored, ["target", "fold"], ranges=1000).groupBy("target").agg(F.avg("auc").alias("auc")))
     full = coefs.filter(F.col("fold") == -1).drop("fold")
     return full.join(F.broadcast(auc), "target", "left").select("target", "term", "coef", "auc")

@@ -61,7 +61,8 @@ SHEET_DATE_FORMAT = "M/d/yyyy"
 def _split_path(files: DataFrame) -> DataFrame:
     rest = F.regexp_extract(F.col("path"), r"^landing/([^/]+)/(.*)$", 2)
     market = F.regexp_extract(F.col("path"), r"^landing/([^/]+)/(.*)$", 1)
-    return files.select("path", F.when(market != "", market).alias("market"), F.when(market != "", rest).alias("rel"))
+    return files.select("path", "modified_at", F.when(market != "", market).alias("market"),
+                        F.when(market != "", rest).alias("rel"))
 
 
 def _candidate(rule: FeedRule) -> Column:
@@ -75,8 +76,8 @@ def _candidate(rule: FeedRule) -> Column:
     return ok
 
 
-def latest_file_per_feed(files: DataFrame, rules=FEEDS) -> DataFrame:
-    """Per market and feed with a candidate: the greatest relative path (binary order) and the count."""
+def candidate_files(files: DataFrame, rules=FEEDS) -> DataFrame:
+    """(market, feed, rel, path, modified_at) of every file whose name fits a feed."""
     paths = _split_path(files).filter(F.col("market").isNotNull())
     parts = []
     for r in rules:
@@ -84,7 +85,12 @@ def latest_file_per_feed(files: DataFrame, rules=FEEDS) -> DataFrame:
     cand = parts[0]
     for p in parts[1:]:
         cand = cand.unionByName(p)
-    return (cand.groupBy("market", "feed")
+    return cand
+
+
+def latest_file_per_feed(files: DataFrame, rules=FEEDS) -> DataFrame:
+    """Per market and feed with a candidate: the greatest relative path (binary order) and the count."""
+    return (candidate_files(files, rules).groupBy("market", "feed")
             .agg(F.max(F.struct(F.col("rel").cast("binary"), F.col("path"))).alias("_w"),
                  F.count(F.lit(1)).alias("n_candidates"))
             .select("market", "feed", F.col("_w.path").alias("path"), "n_candidates"))
@@ -201,13 +207,17 @@ def _usable_markets(columns: DataFrame, rule: FeedRule) -> DataFrame:
 
 
 class WorkbookFeeds:
-    """Shared intermediate tables of the three workbook feeds for one manifest."""
+    """Shared intermediate tables of the three workbook feeds for one manifest.
+
+    ``chosen`` (market, feed, path) says which file to read for whom; by default
+    it is the latest file per market and feed.
+    """
 
-    def __init__(self, files: DataFrame, rules=FEEDS, keep=None):
+    def __init__(self, files: DataFrame, rules=FEEDS, keep=None, chosen: DataFrame | None = None):
         keep = keep or (lambda df: df)
         self.files = files
         self.rules = rules
-        self.chosen = keep(latest_file_per_feed(files, rules))
+        self.chosen = keep(latest_file_per_feed(files, rules) if chosen is None else chosen)
         picked = files.join(self.chosen.select("path").distinct(), "path", "left_semi")
         decoded = keep(wb.decode_files(picked))
         self.cells = wb.cells_of(decoded).join(self.chosen.select("market", "feed", "path"), "path")

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+DECIMALS = "0.0" + "#" * 330  # a double's digits in full, however small it is
+
 
 def write_table(df: DataFrame, path: str, partition: str | None = "market", sort: tuple = ("date",)) -> None:
     """Parquet table partitioned by market; a rerun replaces only the markets it writes.
@@ -31,10 +35,10 @@ def read_table_back(spark: SparkSession, path: str, columns: list[str], schema:
     return spark.read.parquet(path).select(*columns)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet table at ``path``, or no rows where nothing was written yet; any other failure is raised."""
+def read_or_empty(spark: SparkSession, path: str, schema: str, source: str = "parquet", **options) -> DataFrame:
+    """The table at ``path``, or no rows where nothing was written yet; any other failure is raised."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).options(**options).format(source).load(path)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -44,15 +48,26 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def write_csv_per_market(df: DataFrame, path: str, columns: list[str]) -> None:
     """One headed CSV per market (folder ``market=<id>``), date ascending, NULL as an empty field.
 
-    Doubles are written as their shortest round-trip decimal text.
+    Numbers are written as plain decimals that read back as the same double.
     """
-    out = df.select("market", *[F.col(c).cast("string").alias(c) if c != "date" else F.date_format("date", "yyyy-MM-dd").alias(c)
-                                for c in columns])
+    out = df.select("market", *[F.call_function("format_number", F.col(c).cast("double"), F.lit(DECIMALS)).alias(c)
+                                if c != "date" else F.date_format("date", "yyyy-MM-dd").alias(c) for c in columns])
     (out.repartition("market").sortWithinPartitions("market", "date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").option("header", True).option("nullValue", "")
      .option("emptyValue", "").partitionBy("market").csv(path))
 
 
+def read_series_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Dated series from headed CSV files, one folder ``market=<id>`` each: (market, date, *columns).
+
+    ``columns`` names the numeric columns after ``date``; a header that differs is
+    an error.  A series that was never written reads as no rows.
+    """
+    schema = "date date, " + ", ".join(f"{c} double" for c in columns) + ", market string"
+    options = {"header": True, "enforceSchema": False, "mode": "FAILFAST"}
+    return read_or_empty(spark, path, schema, "csv", **options).select("market", "date", *columns)
+
+
 def write_json_per_market(df: DataFrame, path: str, column: str) -> None:
     """One JSON document per market: the text of ``column`` in folder ``market=<id>``."""
     (df.select("market", F.col(column).alias("value")).repartition("market").write.mode("overwrite")
