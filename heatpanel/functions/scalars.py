@@ -39,12 +39,6 @@ def parse_iso_date(c) -> Column:
     return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
-def parse_date_formats(c, formats: Sequence[str]) -> Column:
-    """Lenient date parse: the first of ``formats`` that parses the text wins."""
-    c = _col(c)
-    return F.coalesce(*[F.try_to_date(c, f) for f in formats])
-
-
 def extract_number(c) -> Column:
     """Commas removed, then the first run of digits and dots as a double.
 
@@ -109,8 +103,3 @@ def keyword_match(c, include: Sequence[str], exclude: Sequence[str] = ()) -> Col
     for w in exclude:
         exc = exc | low.contains(w.lower())
     return inc & ~exc
-
-
-def nan_to_null(c) -> Column:
-    c = _col(c)
-    return F.when(~F.isnan(c), c)

@@ -131,32 +131,3 @@ def forward_fill(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ("mar
     past = Window.partitionBy(*keys).orderBy(date).rowsBetween(Window.unboundedPreceding, 0)
     return df.select(*[F.last(F.col(c), ignorenulls=True).over(past).alias(c) if c in set(cols) else F.col(c)
                        for c in df.columns])
-
-
-def attach_on_spine(spine: DataFrame, sides: dict[str, DataFrame], keys: Sequence[str] = ("market",),
-                    date: str = "date") -> DataFrame:
-    """Left-join side series onto the spine by exact (keys, date), in one aggregation.
-
-    ``sides`` maps an output column to a DataFrame of (keys, date, column).  All
-    inputs are stacked and grouped once by (keys, date); groups without a spine
-    row are dropped, so side rows off the spine are lost as in a left join.
-    Each input must be unique on (keys, date).
-    """
-    keys = list(keys)
-    spine_cols = [c for c in spine.columns if c not in set(keys) | {date}]
-    side_cols = list(sides)
-    all_cols = spine_cols + side_cols
-    parts = [spine.select(*keys, date, F.lit(True).alias("_spine"),
-                          *[F.col(c) for c in spine_cols],
-                          *[F.lit(None).cast("double").alias(c) for c in side_cols])]
-    for name, side in sides.items():
-        parts.append(side.select(*keys, date, F.lit(False).alias("_spine"),
-                                 *[F.lit(None).cast(spine.schema[c].dataType).alias(c) for c in spine_cols],
-                                 *[(F.col(name) if c == name else F.lit(None)).cast("double").alias(c)
-                                   for c in side_cols]))
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    return (stacked.groupBy(*keys, date)
-            .agg(F.max("_spine").alias("_spine"), *[F.first(F.col(c), ignorenulls=True).alias(c) for c in all_cols])
-            .filter(F.col("_spine")).drop("_spine"))

@@ -96,16 +96,6 @@ def latest_file_per_feed(files: DataFrame, rules=FEEDS) -> DataFrame:
             .select("market", "feed", F.col("_w.path").alias("path"), "n_candidates"))
 
 
-def chosen_cells(files: DataFrame, chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Decode only the chosen files; returns (cells with market/feed, decode status per chosen file)."""
-    picked = files.join(chosen.select("path").distinct(), "path", "left_semi")
-    decoded = wb.decode_files(picked)
-    tag = chosen.select("market", "feed", "path")
-    cells = wb.cells_of(decoded).join(tag, "path")
-    status = wb.decode_status(decoded)
-    return cells, status
-
-
 def _header_match(rule: FeedRule) -> Column:
     cond = F.lit(True)
     for group in rule.header_words:

@@ -46,10 +46,6 @@ def decode_pages(pages: DataFrame) -> DataFrame:
                .withColumn("usable", (F.col("http_status") == 200) & F.col("json_ok") & F.col("has_obs")))
 
 
-def usable_pages(pages: DataFrame) -> DataFrame:
-    return decode_pages(pages).filter(F.col("usable"))
-
-
 def explode_observations(pages: DataFrame) -> DataFrame:
     """One row per observation of each usable page, no deduplication.
 

@@ -130,15 +130,6 @@ def test_month_end_dedup_keeps_latest_date(spark):
     assert [(r["date"], r["value"]) for r in out.collect()] == [(dt.date(2020, 6, 30), 41.0)]
 
 
-def test_attach_on_spine_drops_off_spine_rows(spark):
-    spine = spark.createDataFrame([("k", dt.date(2020, 1, 31), 1.0), ("k", dt.date(2020, 2, 29), 2.0)],
-                                  "market string, date date, a double")
-    side = spark.createDataFrame([("k", dt.date(2020, 1, 15), 9.0)], "market string, date date, s double")
-    out = align.attach_on_spine(spine, {"s": side}).orderBy("date").collect()
-    assert [r["s"] for r in out] == [None, None]
-    assert [r["a"] for r in out] == [1.0, 2.0]
-
-
 def test_row_mean_and_weighted_score(spark):
     from heatpanel.operators.scoring import row_mean, weighted_score
     df = spark.createDataFrame([(10.0, None, 30.0)], "a double, b double, c double")
