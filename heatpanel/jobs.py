@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatpanel import sinks
-from heatpanel.plans import analytics, html_jobs, ingest, score, tactical
+from heatpanel.plans import analytics, html_jobs, ingest, score, tactical, workbook_jobs
 from heatpanel.plans.feeds import Feeds
 from heatpanel.session import materialize, scratch_path, stored
 from heatpanel.sources import api_pages
@@ -142,29 +142,30 @@ def workbook_feed_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return Feeds(spark, base_dir).workbooks.feed_status()
 
 
-def _workbook_job(spark, base_dir, out_dir, feed, name, column, workbooks=None):
+def _workbook_job(spark, base_dir, out_dir, rule, name, column, workbooks=None):
+    """Write one feed's series and status; without shared ``workbooks`` only that feed's files are decoded."""
     out = _out(spark, out_dir, name)
-    wf = workbooks or Feeds(spark, base_dir).workbooks
-    series = materialize(wf.series(feed))
-    sinks.write_table(series, f"{out}/{column}")
-    sinks.write_table(wf.feed_status((feed,)), f"{out}/status", partition=None)
-    return sinks.read_table_back(spark, f"{out}/{column}", ["market", "date", column],
-                                 schema=f"date date, {column} double, market string")
+    wf = workbooks or workbook_jobs.WorkbookFeeds(read_table(spark, base_dir, "workbook_files"), (rule,), materialize)
+    sinks.write_table(wf.series(rule.feed), f"{out}/{column}")
+    series = sinks.read_table_back(spark, f"{out}/{column}", ["market", "date", column],
+                                   schema=f"date date, {column} double, market string")
+    sinks.write_table(wf.feed_status({rule.feed: series}), f"{out}/status", partition=None)
+    return series
 
 
 def margin_debt_job(spark: SparkSession, base_dir: str, out_dir: str | None = None, workbooks=None) -> DataFrame:
     """Margin workbooks to the last debit balance of each month per market, with a status table."""
-    return _workbook_job(spark, base_dir, out_dir, "margin", "margin_debt_job", "margin_debt", workbooks)
+    return _workbook_job(spark, base_dir, out_dir, workbook_jobs.MARGIN, "margin_debt_job", "margin_debt", workbooks)
 
 
 def exposure_survey_job(spark: SparkSession, base_dir: str, out_dir: str | None = None, workbooks=None) -> DataFrame:
     """Exposure survey workbooks to the monthly mean of weekly readings per market."""
-    return _workbook_job(spark, base_dir, out_dir, "exposure", "exposure_survey_job", "naaim", workbooks)
+    return _workbook_job(spark, base_dir, out_dir, workbook_jobs.EXPOSURE, "exposure_survey_job", "naaim", workbooks)
 
 
 def sentiment_spread_job(spark: SparkSession, base_dir: str, out_dir: str | None = None, workbooks=None) -> DataFrame:
     """Sentiment survey workbooks to the monthly mean of weekly bullish minus bearish shares."""
-    return _workbook_job(spark, base_dir, out_dir, "sentiment", "sentiment_spread_job", "aaii_spread", workbooks)
+    return _workbook_job(spark, base_dir, out_dir, workbook_jobs.SENTIMENT, "sentiment_spread_job", "aaii_spread", workbooks)
 
 
 # ---------------------------------------------------------------- composite score
@@ -360,8 +361,8 @@ def walk_forward_auc(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_walk_forward_auc(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Walk-forward AUC from scores grouped into 100,000 bins per fold."""
-    return _model(spark, base_dir).walk_forward_auc(binned=100000)
+    """Walk-forward AUC from quantile sketches of each fold's scores, within 0.006 of the exact value."""
+    return _model(spark, base_dir).walk_forward_auc(sketched=True)
 
 
 def net_probability(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -144,7 +144,7 @@ def expanding_percentile_blocks(df: DataFrame, keys: Sequence[str], value: str =
     by less than ``100 * tolerance`` points.  ``n`` and ``equal`` are exact.
     """
     keys = list(keys)
-    levels = F.sequence(F.lit(0), F.lit(40))
+    levels = F.sequence(F.lit(0), F.lit(30))  # positions are 32-bit numbers
     base = df.select(*keys, date, F.col(value).alias("_v"))
     base = (base.withColumn("_t", F.row_number().over(Window.partitionBy(*keys).orderBy(date)) - 1)
             .withColumn("_eq", F.row_number().over(Window.partitionBy(*keys, "_v").orderBy(date)))

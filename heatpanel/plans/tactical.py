@@ -9,6 +9,8 @@ model fits stay bounded however many markets there are.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -119,10 +121,9 @@ def training_rows(features: DataFrame) -> DataFrame:
     return features.filter(_trainable())
 
 
-def _by_target(rows: DataFrame) -> DataFrame:
-    """Standardised rows once per target, with its label as ``y``."""
-    return rows.select("market", "fold", *ALL_FEATURES, F.inline(F.array(*[
-        F.struct(F.lit(t).alias("target"), F.col(t).alias("y")) for t in TARGETS])))
+def _for_plain_features(fits: DataFrame) -> DataFrame:
+    """Coefficients that score features without standardising them first."""
+    return fits.drop("coef").withColumnRenamed("raw_coef", "coef")
 
 
 class TacticalModel:
@@ -131,12 +132,21 @@ class TacticalModel:
     def __init__(self, filled: DataFrame, spec: TacticalSpec = TacticalSpec(), checkpoints: bool = True):
         self.spec = spec
         self._keep = materialize if checkpoints else (lambda df: df)
-        self.features = self._keep(tactical_features(filled, spec, keep_choice=True))
+        features = tactical_features(filled, spec, keep_choice=True)
+        self.features = self._keep(M.with_folds(features, KEYS, n_splits=spec.n_splits, gap=spec.gap, used=_trainable()))
         self.train = training_rows(self.features)
-        self.folds = self._keep(M.assign_folds(self.train, KEYS, n_splits=spec.n_splits, gap=spec.gap))
-        self.scalers = self._keep(M.scalers(self.folds, KEYS, ALL_FEATURES))
-        self.z = M.standardize(self.folds, self.scalers, KEYS, ALL_FEATURES)
-        self._fits = None
+        self.folds = M.fold_members(self.train)
+
+    @cached_property
+    def scalers(self) -> DataFrame:
+        return self._keep(M.scalers(self.folds, KEYS, ALL_FEATURES))
+
+    @cached_property
+    def fits(self) -> DataFrame:
+        """Coefficients of every usable fold and of fold -1, for standardised and for plain features."""
+        fits = M.fit_folds(self.train, KEYS, ALL_FEATURES, TARGETS, self.spec.C)
+        usable = self.fold_class_check().select("market", "target", "fold", "usable")
+        return self._keep(fits.join(usable, ["market", "target", "fold"], "left").filter("fold = -1 or usable").drop("usable"))
 
     def walk_forward_folds(self) -> DataFrame:
         return self.folds.filter(F.col("fold") >= 0).select("market", "fold", "date", "role")
@@ -161,23 +171,19 @@ class TacticalModel:
 
     def fold_logistic_fits(self) -> DataFrame:
         """Coefficients for every usable fold and for fold -1 (all training rows, both classes)."""
-        if self._fits is None:
-            usable = self.fold_class_check().filter("usable").select("market", "target", "fold")
-            fits = self._keep(M.fit_groups(_by_target(self.z.filter(F.col("role") == "train")), KEYS, ALL_FEATURES, self.spec.C))
-            keep = fits.join(usable, ["market", "target", "fold"], "left_semi")
-            self._fits = keep.unionByName(fits.filter(F.col("fold") == -1))
-        return self._fits
-
-    def _test_scores(self, fits: DataFrame) -> DataFrame:
-        test = _by_target(self.z.filter(F.col("role") == "test"))
-        return M.linear_score(fits.filter(F.col("fold") >= 0), test, KEYS, ALL_FEATURES)
-
-    def walk_forward_auc(self, fits: DataFrame | None = None, binned: int | None = None) -> DataFrame:
+        return self.fits.drop("raw_coef")
+
+    def _test_scores(self) -> DataFrame:
+        """Every tested row once per target, with its label as ``y`` and its fold's probability."""
+        tested = self.train.filter(F.col("test_fold").isNotNull()).select(
+            "market", F.col("test_fold").alias("fold"), *ALL_FEATURES,
+            F.inline(F.array(*[F.struct(F.lit(t).alias("target"), F.col(t).alias("y")) for t in TARGETS])))
+        return M.linear_score(_for_plain_features(self.fits), tested, KEYS, ALL_FEATURES)
+
+    def walk_forward_auc(self, sketched: bool = False) -> DataFrame:
         """Mean ROC AUC over usable folds per market and target; NULL with no usable fold."""
-        fits = fits if fits is not None else self.fold_logistic_fits()
-        scored = self._test_scores(fits)
-        per_fold = (M.roc_auc(scored, ["market", "target", "fold"]) if binned is None
-                    else M.binned_roc_auc(scored, ["market", "target", "fold"], binned))
+        auc = M.sketched_roc_auc if sketched else M.roc_auc
+        per_fold = auc(self._test_scores(), ["market", "target", "fold"])
         means = per_fold.groupBy("market", "target").agg(F.avg("auc").alias("auc"),
                                                           F.count(F.lit(1)).cast("int").alias("n_folds"))
         grid = self.train.select("market").distinct().select(
@@ -206,24 +212,18 @@ class TacticalModel:
         return j.select("market", "as_of", "credit_series", *[((F.col(f) - F.col(f"{f}__mean")) / F.col(f"{f}__scale")).alias(f)
                                                               for f in ALL_FEATURES])
 
-    def net_probability(self, fits: DataFrame | None = None) -> DataFrame:
-        fits = fits if fits is not None else self.fold_logistic_fits()
-        full = fits.filter(F.col("fold") == -1).drop("fold")
-        z = self.latest_z()
-        cols = []
+    def net_probability(self) -> DataFrame:
+        full = _for_plain_features(self.fits.filter(F.col("fold") == -1).drop("fold"))
+        out = latest = self.latest_row().join(self.train.select("market").distinct(), "market", "left_semi")
         for t in TARGETS:
-            scored = M.linear_score(full.filter(F.col("target") == t).drop("target"), z, KEYS, ALL_FEATURES, group=[])
-            cols.append(scored.select("market", F.col("p").alias(f"p_{t}")))
-        out = z.select("market", "as_of")
-        for c in cols:
-            out = out.join(c, "market", "left")
+            scored = M.linear_score(full.filter(F.col("target") == t).drop("target"), latest, KEYS, ALL_FEATURES, group=[])
+            out = out.join(scored.select("market", F.col("p").alias(f"p_{t}")), "market", "left")
         return out.withColumn("net", F.col("p_rally") - F.col("p_decline")).select(
             "market", "as_of", "p_rally", "p_decline", "net")
 
-    def feature_contributions(self, fits: DataFrame | None = None) -> DataFrame:
+    def feature_contributions(self) -> DataFrame:
         """(coef_rally - coef_decline) * z_latest per used feature, in log-odds, ranked."""
-        fits = fits if fits is not None else self.fold_logistic_fits()
-        full = fits.filter((F.col("fold") == -1) & (F.col("term") != "intercept"))
+        full = self.fits.filter((F.col("fold") == -1) & (F.col("term") != "intercept"))
         coef = full.groupBy("market", F.col("term").alias("feature")).agg(
             *[F.max(F.when(F.col("target") == t, F.col("coef"))).alias(f"c_{t}") for t in TARGETS])
         z = self.latest_z()
@@ -242,11 +242,10 @@ class TacticalModel:
 
     def report(self) -> DataFrame:
         """One tactical report per market with training rows, rounded half to even."""
-        fits = self.fold_logistic_fits()
-        net = self.net_probability(fits)
-        auc = self.walk_forward_auc(fits).groupBy("market").agg(
+        net = self.net_probability()
+        auc = self.walk_forward_auc().groupBy("market").agg(
             *[F.max(F.when(F.col("target") == t, F.col("auc"))).alias(f"auc_{t}") for t in TARGETS])
-        contrib = self.feature_contributions(fits)
+        contrib = self.feature_contributions()
         cmap = contrib.groupBy("market").agg(F.sort_array(F.collect_list(F.struct(
             "pos", "feature", round_half_even(F.col("contribution"), 4).alias("v")))).alias("_c"))
         cmap = cmap.select("market", F.map_from_arrays(F.col("_c.feature"), F.col("_c.v")).alias("contributions"))
@@ -271,18 +270,14 @@ def backtest(filled: DataFrame, spec: TacticalSpec = TacticalSpec()) -> DataFram
     """
     order = Window.partitionBy("market").orderBy("date")
     features = tactical_features(filled, spec, keep_choice=True).withColumn("known_on", F.lead("date", spec.horizon).over(order))
-    folds = M.assign_folds(training_rows(features), KEYS, n_splits=spec.n_splits, gap=spec.gap, with_full=False)
-    whole = Window.partitionBy("market", "fold")
-    test_start = F.min(F.when(F.col("role") == "test", F.col("date"))).over(whole)
-    folds = folds.withColumn("_start", test_start).filter((F.col("role") == "test") | (F.col("known_on") < F.col("_start")))
-    both = F.lit(True)
-    for t in TARGETS:
-        label = F.when(F.col("role") == "train", F.col(t))
-        both = both & (F.min(label).over(whole) < F.max(label).over(whole))
-    folds = materialize(folds.withColumn("_both", both).filter("_both").select("market", "fold", "role", *ALL_FEATURES, *TARGETS))
-    z = M.standardize(folds, M.scalers(folds, KEYS, ALL_FEATURES), KEYS, ALL_FEATURES)
-    fits = materialize(M.fit_groups(_by_target(z.filter(F.col("role") == "train")), KEYS, ALL_FEATURES, spec.C))
-    rows = z.filter(F.col("role") == "test")
+    rows = M.with_folds(training_rows(features), KEYS, n_splits=spec.n_splits, gap=spec.gap)
+    starts = F.array(*[F.min(F.when(F.col("test_fold") == j, F.col("date"))).over(Window.partitionBy("market"))
+                       for j in range(spec.n_splits)])
+    known = F.filter("train_folds", lambda j: (j >= 0) & (F.col("known_on") < F.get("_starts", j)))
+    rows = materialize(rows.withColumn("_starts", starts).select(
+        "market", *ALL_FEATURES, *TARGETS, known.alias("train_folds"), F.col("test_fold").alias("fold")))
+    fits = materialize(_for_plain_features(M.fit_folds(rows, KEYS, ALL_FEATURES, TARGETS, spec.C)))
+    rows = rows.drop("train_folds").filter(F.col("fold").isNotNull())
     for t in TARGETS:
         own = fits.filter(F.col("target") == t).drop("target")
         rows = M.linear_score(own, rows, KEYS, ALL_FEATURES, group=["fold"]).withColumnRenamed("p", f"p_{t}")

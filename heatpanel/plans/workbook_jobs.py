@@ -238,16 +238,20 @@ class WorkbookFeeds:
     def series(self, feed: str) -> DataFrame:
         return {"margin": self.margin, "exposure": self.exposure, "sentiment": self.sentiment}[feed]()
 
-    def feed_status(self, feeds: tuple | None = None) -> DataFrame:
-        """Per market having any file and each feed: chosen path, first failing status, rows returned."""
-        rules = [r for r in self.rules if feeds is None or r.feed in feeds]
+    def feed_status(self, series: dict[str, DataFrame] | None = None) -> DataFrame:
+        """Per market having any file and each feed: chosen path, first failing status, rows returned.
+
+        ``series`` may give feeds whose series is stored already; then only these are reported.
+        """
+        series = series or {r.feed: self.series(r.feed) for r in self.rules}
+        rules = [r for r in self.rules if r.feed in series]
         markets = _split_path(self.files).filter(F.col("market").isNotNull()).select("market").distinct()
         grid = markets.select("market", F.explode(F.array(*[F.lit(r.feed) for r in rules])).alias("feed"))
         vals = (self.columns.filter(F.col("role") != "date").groupBy("market", "feed")
                 .agg(F.min(F.col("col_idx").isNotNull()).alias("has_cols")))
         counts = None
         for r in rules:
-            c = self.series(r.feed).groupBy("market").agg(F.count(F.lit(1)).alias("n_rows")) \
+            c = series[r.feed].groupBy("market").agg(F.count(F.lit(1)).alias("n_rows")) \
                 .withColumn("feed", F.lit(r.feed))
             counts = c if counts is None else counts.unionByName(c)
         t = (grid.join(self.chosen.select("market", "feed", "path"), ["market", "feed"], "left")
