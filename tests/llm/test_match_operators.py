@@ -177,6 +177,16 @@ def test_shared_passages_are_found_and_clean_texts_left_alone(spark):
     assert passages.repeated_passages(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_every_close_stretch_is_found():
+    runs = lambda *sizes: np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)
+    covered = lambda same: {i for start, end in passages.close_stretches(same) for i in range(start, end)}
+    assert covered(runs(200, 10, 70)) >= {*range(200), *range(210, 280)}
+    assert list(passages.close_stretches(runs(200, 60, 70))) == [(0, 200), (260, 330)]
+    assert list(passages.close_stretches(runs(38, 5, 38))) == [(0, 81)]
+    assert list(passages.close_stretches(runs(1000, 100, 1))) == [(0, 1000), (1100, 1101)]
+    assert list(passages.close_stretches(np.zeros(9, bool))) == []
+
+
 def test_archives_read_back(spark):
     rng = random.Random(10)
     big = rng.randbytes(5 * warc.CHUNK // 2)
