@@ -187,6 +187,20 @@ def test_every_close_stretch_is_found():
     assert list(passages.close_stretches(np.zeros(9, bool))) == []
 
 
+def test_short_passages_with_one_changed_place_are_found(spark):
+    rng = random.Random(10)
+    docs, whole = [], {}
+    for i in range(0, 60, 2):
+        n = (50, 85, 90)[i % 3]
+        near = words(rng, n)
+        at = rng.randint(6, n - 6) if n == 50 else n // 2
+        changed = near[:at] + [["changed"], ["changed", near[at]], []][i % 3 if n > 50 else 0] + near[at + 1:]
+        docs += [(i, " ".join(words(rng, 40) + near + words(rng, 9))), (i + 1, " ".join(words(rng, 20) + changed + words(rng, 70)))]
+        whole[i + 1] = (i, 20, 40, len(changed))
+    got = passages.repeated_passages(spark.createDataFrame(docs, DOCS)).collect()
+    assert {r["doc_id"]: (r["source_id"], r["start"], r["source_start"], r["n_words"]) for r in got} == whole
+
+
 def test_archives_read_back(spark):
     rng = random.Random(10)
     big = rng.randbytes(5 * warc.CHUNK // 2)
