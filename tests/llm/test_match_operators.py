@@ -201,6 +201,15 @@ def test_short_passages_with_one_changed_place_are_found(spark):
     assert {r["doc_id"]: (r["source_id"], r["start"], r["source_start"], r["n_words"]) for r in got} == whole
 
 
+def test_passages_are_found_behind_a_line_that_an_earlier_document_holds(spark):
+    rng = random.Random(11)
+    line, more, other = words(rng, 45), words(rng, 10), words(rng, 10)
+    ends = [[], more, other, more, other, []]
+    docs = [(i, " ".join(words(rng, 30) + line + end + words(rng, 30))) for i, end in enumerate(ends)]
+    got = passages.repeated_passages(spark.createDataFrame(docs, DOCS)).collect()
+    assert {(r["doc_id"], r["source_id"], r["start"], r["n_words"]) for r in got} == {(3, 1, 30, 55), (4, 2, 30, 55)}
+
+
 def test_archives_read_back(spark):
     rng = random.Random(10)
     big = rng.randbytes(5 * warc.CHUNK // 2)
