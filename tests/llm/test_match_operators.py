@@ -210,6 +210,14 @@ def test_passages_are_found_behind_a_line_that_an_earlier_document_holds(spark):
     assert {(r["doc_id"], r["source_id"], r["start"], r["n_words"]) for r in got} == {(3, 1, 30, 55), (4, 2, 30, 55)}
 
 
+def test_overlapping_passages_keep_their_places_in_the_source(spark):
+    rng = random.Random(12)
+    text = words(rng, 140)
+    docs = [(1, " ".join(text[60:] + words(rng, 200) + text[:80])), (2, " ".join(text))]
+    got = passages.repeated_passages(spark.createDataFrame(docs, DOCS)).collect()
+    assert {(r["start"], r["source_start"], r["n_words"]) for r in got} == {(0, 280, 80), (60, 0, 80)}
+
+
 def test_archives_read_back(spark):
     rng = random.Random(10)
     big = rng.randbytes(5 * warc.CHUNK // 2)
