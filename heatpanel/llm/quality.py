@@ -35,7 +35,7 @@ def text_statistics(text: str | None) -> list[float]:
 
     Shares go through a square root and counts through a logarithm.  The last
     three are the highest share over blocks of 40 words, because a text may be
-    poor only in part.  A null text counts as empty; an empty text gives zeros.
+    poor only in part; the last block covers the final 40 words.  A null text counts as empty; an empty text gives zeros.
     """
     text = text or ""
     words = text.split()
@@ -48,7 +48,7 @@ def text_statistics(text: str | None) -> list[float]:
     symbols = sum(map(text.count, SYMBOLS))
     worst = [0.0, 0.0, 0.0]
     if n > BLOCK_WORDS:
-        edges = range(0, n - BLOCK_WORDS + 1, BLOCK_WORDS)
+        edges = [*range(0, n - BLOCK_WORDS, BLOCK_WORDS), n - BLOCK_WORDS]
         worst[0] = max(sum(same[i:i + BLOCK_WORDS]) for i in edges) / BLOCK_WORDS
         worst[1] = max(sum(capitals[i:i + BLOCK_WORDS]) for i in edges) / BLOCK_WORDS
         if symbols:

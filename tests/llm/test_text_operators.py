@@ -165,3 +165,9 @@ def test_packed_pieces_hold_every_token_once(spark):
     assert max(sequences.values()) <= 256
     assert sum(sequences.values()) / (256 * len(sequences)) > 0.95
     assert packing.pack_documents(spark.createDataFrame([], DOCS), default_tokenizer()).count() == 0
+
+
+def test_a_poor_end_of_a_text_counts_as_its_worst_block():
+    good, poor = [f"word{i}" for i in range(40)], ["BUY$$"] * 39  # made up for this test
+    worst = dict(zip(quality.STATISTICS, quality.text_statistics(" ".join(good + poor))))
+    assert worst["worst_repetition"] ** 2 > 0.9 and worst["worst_capitals"] ** 2 > 0.9 and worst["worst_symbols"] ** 2 > 0.3
