@@ -7,6 +7,8 @@ below the session's checkpoint root) and return what they wrote, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,10 +36,8 @@ def parse_api_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def page_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rejected pages with their reason, written to a quarantine table."""
-    path = _out(spark, out_dir, "page_quarantine") + "/quarantine"
     q = ingest.page_quarantine(read_table(spark, base_dir, "api_pages"), read_table(spark, base_dir, "series_catalog"))
-    sinks.write_table(q, path, partition=None)
-    return spark.read.parquet(path)
+    return sinks.write_table(q, _out(spark, out_dir, "page_quarantine") + "/quarantine", partition=())
 
 
 def latest_vintage_observations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,20 +76,18 @@ def macro_panel_job(spark: SparkSession, base_dir: str, out_dir: str | None = No
     catalog = read_table(spark, base_dir, "series_catalog")
     # bodies are parsed once; both tables come from the stored result
     checked = stored(api_pages.page_checks(pages, catalog).drop("body", "page_offset"), "checked-pages")
-    sinks.write_table(api_pages.rejected_pages(checked), f"{out}/quarantine", partition=None)
-    sinks.write_table(ingest.daily_macro_panel(checked, catalog), f"{out}/daily_panel")
-    daily = sinks.read_table_back(spark, f"{out}/daily_panel", MONTHLY_COLUMNS)
-    sinks.write_table(ingest.month_end_panel(daily), f"{out}/month_end_panel")
-    return sinks.read_table_back(spark, f"{out}/month_end_panel", MONTHLY_COLUMNS)
+    sinks.write_table(api_pages.rejected_pages(checked), f"{out}/quarantine", partition=())
+    daily = sinks.write_table(ingest.daily_macro_panel(checked, catalog), f"{out}/daily_panel")
+    return sinks.write_table(ingest.month_end_panel(daily), f"{out}/month_end_panel").select(*MONTHLY_COLUMNS)
 
 
 def series_csv_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Month-end panel as one headed CSV per market, read back with the panel's types."""
     out = _out(spark, out_dir, "series_csv_export")
-    panel = Feeds(spark, base_dir).monthly
-    cols = ["date", *PANEL_COLUMNS]
-    sinks.write_csv_per_market(panel, f"{out}/csv", cols)
-    return sinks.read_series_csv(spark, f"{out}/csv", PANEL_COLUMNS)
+    panel = materialize(Feeds(spark, base_dir).monthly)
+    sinks.write_csv_per_market(panel, f"{out}/csv", ["date", *PANEL_COLUMNS])
+    # markets of earlier runs keep their files, but are no part of this export
+    return sinks.read_series_csv(spark, f"{out}/csv", PANEL_COLUMNS).join(panel.select("market").distinct(), "market", "left_semi")
 
 
 # ---------------------------------------------------------------- html and workbooks
@@ -105,14 +103,9 @@ def html_value_parsing(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def html_monthly_series(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Valuation and long-price pages to monthly series, one table per feed, overwritten per market."""
-    out = _out(spark, out_dir, "html_monthly_series")
+    """Valuation and long-price pages to monthly series, a folder ``feed=<name>`` each, overwritten per market."""
     monthly = html_jobs.html_monthly_series(read_table(spark, base_dir, "html_pages"))
-    sinks.write_table(monthly, f"{out}/html_monthly")
-    back = spark.read.parquet(f"{out}/html_monthly").select("market", "feed", "date", "value")
-    for feed in html_jobs.FEED_COLUMNS:
-        sinks.write_table(html_jobs.feed_series(back, feed), f"{out}/{feed}")
-    return back
+    return sinks.write_table(monthly, _out(spark, out_dir, "html_monthly_series"), partition=("feed", "market"))
 
 
 def latest_workbook_per_feed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -146,10 +139,8 @@ def _workbook_job(spark, base_dir, out_dir, rule, name, column, workbooks=None):
     """Write one feed's series and status; without shared ``workbooks`` only that feed's files are decoded."""
     out = _out(spark, out_dir, name)
     wf = workbooks or workbook_jobs.WorkbookFeeds(read_table(spark, base_dir, "workbook_files"), (rule,), materialize)
-    sinks.write_table(wf.series(rule.feed), f"{out}/{column}")
-    series = sinks.read_table_back(spark, f"{out}/{column}", ["market", "date", column],
-                                   schema=f"date date, {column} double, market string")
-    sinks.write_table(wf.feed_status({rule.feed: series}), f"{out}/status", partition=None)
+    series = sinks.write_table(wf.series(rule.feed), f"{out}/{column}").select("market", "date", column)
+    sinks.write_table(wf.feed_status({rule.feed: series}), f"{out}/status", partition=())
     return series
 
 
@@ -201,20 +192,15 @@ def heat_score_job(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     """
     out = _out(spark, out_dir, "heat_score_job")
     monthly = macro_panel_job(spark, base_dir, f"{out}/macro")
-    html_monthly_series(spark, base_dir, f"{out}/html")
+    html = html_monthly_series(spark, base_dir, f"{out}/html")
     wb = Feeds(spark, base_dir).workbooks
     sides = {
-        "cape": sinks.read_table_back(spark, f"{out}/html/valuation", ["market", "date", "cape"],
-                                      schema="date date, cape double, market string"),
-        "sp500_long": sinks.read_table_back(spark, f"{out}/html/long_price", ["market", "date", "sp500_long"],
-                                            schema="date date, sp500_long double, market string"),
+        **{column: html_jobs.feed_series(html, feed) for feed, column in html_jobs.FEED_COLUMNS.items()},
         "margin_debt": margin_debt_job(spark, base_dir, f"{out}/margin", wb),
         "naaim": exposure_survey_job(spark, base_dir, f"{out}/exposure", wb),
         "aaii_spread": sentiment_spread_job(spark, base_dir, f"{out}/sentiment", wb),
     }
-    scores = score.score_history(monthly, sides)
-    sinks.write_table(scores, f"{out}/score_history")
-    history = sinks.read_table_back(spark, f"{out}/score_history", SCORE_COLUMNS)
+    history = sinks.write_table(score.score_history(monthly, sides), f"{out}/score_history").select(*SCORE_COLUMNS)
     flags = score.side_source_flags(monthly, sides)
     docs = score.history_json(history, flags).select("market", score.history_document().alias("doc"))
     sinks.write_json_per_market(docs, f"{out}/history_json", "doc")
@@ -229,10 +215,7 @@ def history_json_export(spark: SparkSession, base_dir: str, out_dir: str | None
     """Scored history per market as ordered JSON records, written as one document per market."""
     out = _out(spark, out_dir, "history_json_export")
     f = Feeds(spark, base_dir)
-    hist = score.history_json(f.scores, f.flags)
-    sinks.write_table(hist, f"{out}/history")
-    back = spark.read.parquet(f"{out}/history").select(
-        "market", "records", "last_updated", "has_cape", "has_margin", "has_naaim", "has_aaii")
+    back = sinks.write_table(score.history_json(f.scores, f.flags), f"{out}/history")
     sinks.write_json_per_market(back.select("market", score.history_document().alias("doc")), f"{out}/json", "doc")
     return back
 
@@ -252,13 +235,17 @@ def publish_scores(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame
 
 
 def publish_scores_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publication half of the monthly run: series as CSV files, then from these alone the history documents."""
+    """Publication half of the monthly run: series as CSV files, then from these alone the history documents.
+
+    Each run has a folder of CSV files of its own, so a source that a market has lost since is missing there.
+    """
     out = _out(spark, out_dir, "publish_scores_job")
+    csv = f"{out}/csv/{uuid.uuid4().hex[:12]}"
     f = Feeds(spark, base_dir)
-    sinks.write_csv_per_market(f.monthly, f"{out}/csv/panel", ["date", *PANEL_COLUMNS])
+    sinks.write_csv_per_market(f.monthly, f"{csv}/panel", ["date", *PANEL_COLUMNS])
     for name, series in f.sides.items():
-        sinks.write_csv_per_market(series, f"{out}/csv/{name}", ["date", name])
-    return publish_scores(spark, f"{out}/csv", f"{out}/history_json")
+        sinks.write_csv_per_market(series, f"{csv}/{name}", ["date", name])
+    return publish_scores(spark, csv, f"{out}/history_json")
 
 
 def pillar_contributions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -377,9 +364,8 @@ def tactical_report_job(spark: SparkSession, base_dir: str, out_dir: str | None
     """Daily API pages to one tactical report per market: report table, one JSON file each, and a status table."""
     out = _out(spark, out_dir, "tactical_report_job")
     model = _model(spark, base_dir)
-    sinks.write_table(model.status(), f"{out}/status", partition=None)
-    sinks.write_table(model.report(), f"{out}/report", sort=())
-    back = spark.read.parquet(f"{out}/report").select(
+    sinks.write_table(model.status(), f"{out}/status", partition=())
+    back = sinks.write_table(model.report(), f"{out}/report", sort=()).select(
         "market", "as_of", "p_rally", "p_decline", "net", "auc_rally", "auc_decline", "contributions",
         "n_samples", "history_start", "credit_series", "asymmetry")
     sinks.write_json_per_market(tactical.report_json(back), f"{out}/json", "report")
@@ -393,9 +379,7 @@ def tactical_backtest_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def report_json_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     out = _out(spark, out_dir, "report_json_export")
-    docs = tactical.report_json(_model(spark, base_dir).report())
-    sinks.write_table(docs, f"{out}/reports", sort=())
-    back = spark.read.parquet(f"{out}/reports").select("market", "report")
+    back = sinks.write_table(tactical.report_json(_model(spark, base_dir).report()), f"{out}/reports", sort=())
     sinks.write_json_per_market(back, f"{out}/json", "report")
     return back
 

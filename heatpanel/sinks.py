@@ -2,40 +2,35 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 DECIMALS = "0.0" + "#" * 330  # a double's digits in full, however small it is
 
 
-def write_table(df: DataFrame, path: str, partition: str | None = "market", sort: tuple = ("date",)) -> None:
-    """Parquet table partitioned by market; a rerun replaces only the markets it writes.
+def write_table(df: DataFrame, path: str, partition: Sequence[str] = ("market",), sort: Sequence[str] = ("date",)) -> DataFrame:
+    """Write a Parquet table in folders by ``partition`` and return what was written, read back.
 
-    Rows are clustered by market and ordered by date inside each file.
+    A rerun replaces only the folders it writes, so markets that it does not cover
+    keep their rows.  Every row carries the ``run`` that wrote it, and only this
+    run's rows are returned.  Without ``partition`` the whole table is replaced.
+    Rows are clustered by folder and ordered by ``sort`` inside each file.
     """
-    w = df
+    run = uuid.uuid4().hex[:12]
+    out = df.withColumn("run", F.lit(run))
     if partition:
-        w = w.repartition(partition)
-        cols = [c for c in sort if c in df.columns]
-        if cols:
-            w = w.sortWithinPartitions(partition, *cols)
-        (w.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition).parquet(path))
-    else:
-        w.write.mode("overwrite").parquet(path)
+        out = out.repartition(*partition).sortWithinPartitions(*partition, *[c for c in sort if c in df.columns])
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if partition else "static")
+    (writer.partitionBy(*partition) if partition else writer).parquet(path)
+    return read_or_empty(df.sparkSession, path, out.schema).where(F.col("run") == run).select(*df.columns)
 
 
-def read_table_back(spark: SparkSession, path: str, columns: list[str], schema: str | None = None) -> DataFrame:
-    """Read a written table; with ``schema`` an empty (or absent) table reads as zero rows."""
-    if schema is not None:
-        return read_or_empty(spark, path, schema).select(*columns)
-    return spark.read.parquet(path).select(*columns)
-
-
-def read_or_empty(spark: SparkSession, path: str, schema: str, source: str = "parquet", **options) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType, source: str = "parquet", **options) -> DataFrame:
     """The table at ``path``, or no rows where nothing was written yet; any other failure is raised."""
     try:
         return spark.read.schema(schema).options(**options).format(source).load(path)

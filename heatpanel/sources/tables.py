@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from heatpanel.sinks import read_or_empty
+
 # Raw feed tables. Reading with these schemas avoids inference and keeps the
 # scan's ReadSchema down to the columns a job selects.
 SCHEMAS = {
@@ -19,6 +21,7 @@ SCHEMAS = {
 
 # Tables whose rows are expensive to decode (JSON bodies, HTML, workbook bytes).
 HEAVY = ("api_pages", "html_pages", "workbook_files")
+OPTIONAL = ("html_pages", "workbook_files")
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -27,8 +30,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     A heavy table stored as fewer splits than the cluster has cores (a small
     file with one row group) is spread round-robin, so decoding runs on every
     core; a large input already has enough splits and is read as it is.
+    Side sources are optional: one that was never delivered has no rows.
     """
-    df = spark.read.schema(SCHEMAS[name]).parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    path = f"{base_dir.rstrip('/')}/{name}.parquet"
+    df = (read_or_empty(spark, path, SCHEMAS[name]) if name in OPTIONAL else spark.read.schema(SCHEMAS[name]).parquet(path))
     if name in HEAVY:
         df = spread(df)
     return df
