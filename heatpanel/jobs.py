@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatpanel import sinks
-from heatpanel.plans import analytics, html_jobs, ingest, score, tactical, workbook_jobs
+from heatpanel.plans import analytics, html_jobs, ingest, nowcast, refetch, score, tactical, workbook_jobs
 from heatpanel.plans.feeds import Feeds
 from heatpanel.session import materialize, scratch_path, stored
 from heatpanel.sources import api_pages
@@ -90,6 +90,16 @@ def series_csv_export(spark: SparkSession, base_dir: str, out_dir: str | None =
     return sinks.read_series_csv(spark, f"{out}/csv", PANEL_COLUMNS).join(panel.select("market").distinct(), "market", "left_semi")
 
 
+def nowcast_ragged_ends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimates of the latest months that late series still lack, with their uncertainty."""
+    return nowcast.ragged_ends(Feeds(spark, base_dir).monthly)
+
+
+def refetch_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fewest requests that fetch everything lost to failed, truncated or missing pages."""
+    return refetch.refetch_plan(read_table(spark, base_dir, "api_pages"), read_table(spark, base_dir, "series_catalog"))
+
+
 # ---------------------------------------------------------------- html and workbooks
 
 def html_first_table_cells(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -394,17 +404,15 @@ def incremental_page_ingest(spark: SparkSession, base_dir: str, state_dir: str |
     """Apply API pages in fetch-time batches to a current observation table that survives restarts."""
     from heatpanel.streaming.observations import incremental_ingest
     state = _out(spark, state_dir, "incremental_page_ingest")
-    store = incremental_ingest(read_table(spark, base_dir, "api_pages"), read_table(spark, base_dir, "series_catalog"),
-                               state, unit=unit, max_batches=max_batches)
-    return store.table()
+    return incremental_ingest(read_table(spark, base_dir, "api_pages"), read_table(spark, base_dir, "series_catalog"),
+                              state, unit=unit, max_batches=max_batches)
 
 
 def stream_observation_upsert(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """API pages read as a stream and upserted into the current observation table."""
     from heatpanel.streaming.observations import stream_upsert
     state = _out(spark, state_dir, "stream_observation_upsert")
-    store = stream_upsert(spark, f"{base_dir}/api_pages.parquet", read_table(spark, base_dir, "series_catalog"), state)
-    return store.table()
+    return stream_upsert(spark, f"{base_dir}/api_pages.parquet", read_table(spark, base_dir, "series_catalog"), state)
 
 
 def stream_month_end_panel(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -418,6 +426,13 @@ def stream_fetch_failures(spark: SparkSession, base_dir: str, state_dir: str | N
     return run(spark, f"{base_dir}/api_pages.parquet", _out(spark, state_dir, "stream_fetch_failures"))
 
 
+def stream_stale_series_alerts(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Series that had no usable page for more than 31 days, from pages read as a stream."""
+    from heatpanel.streaming.alerts import stream_stale_series_alerts as run
+    return run(spark, f"{base_dir}/api_pages.parquet", read_table(spark, base_dir, "series_catalog"),
+               _out(spark, state_dir, "stream_stale_series_alerts"))
+
+
 def point_in_time_month_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     from heatpanel.plans.vintages import point_in_time_month_panel as run
     return run(read_table(spark, base_dir, "api_pages"), read_table(spark, base_dir, "series_catalog"))

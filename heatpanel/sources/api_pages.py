@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from heatpanel.functions.scalars import ISO_DATE_PATTERN, parse_decimal, parse_iso_date
 
 BODY_SCHEMA = T.StructType([
+    T.StructField("count", T.StringType()),
     T.StructField("observations", T.ArrayType(T.StructType([
         T.StructField("date", T.StringType()),
         T.StructField("value", T.StringType()),
