@@ -34,3 +34,21 @@ def test_expanding_percentile_builds_its_history_once(spark):
     plan = ranked._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("collect_list(") == 1
     assert [r["pct"] for r in ranked.orderBy("date").collect()] == [None, 50.0, None, (1 + 1.5) / 3 * 100]
+
+
+def test_latest_reading_and_last_rows(spark):
+    def row(market, month, value, regime):
+        # pillars next to the edges of their bands; a month without a score still has some
+        return (market, dt.date(2024, month, 28), 29.9, 30.0, 74.9, 75.0, None if value is None else 85.0, value, regime)
+
+    rows = [row("A", m, None, None) for m in (1, 2)] + [row("A", m, 50.0 + m, "Normal") for m in range(3, 8)] + [row("A", 8, None, None)]
+    rows.append(row("B", 1, None, None))
+    scores = spark.createDataFrame(rows, "market string, date date, " + ", ".join(f"{p} double" for p in score.PILLAR_NAMES)
+                                   + ", heat_score double, regime string")
+    got = {r["component"]: tuple(r)[2:] for r in score.current_reading(scores).collect()}
+    day = dt.date(2024, 7, 28)
+    assert got == {"heat_score": (day, 57.0, "Normal"), "valuation": (day, 29.9, "Cold"), "momentum": (day, 30.0, "Normal"),
+                   "sentiment": (day, 74.9, "Warm"), "credit_liq": (day, 75.0, "Overheated"), "macro_gap": (day, 85.0, "Extreme")}
+    last = score.latest_rows(scores).orderBy("market", "rank_from_end").collect()
+    assert [(r["market"], r["rank_from_end"], r["date"].month, r["heat_score"]) for r in last] == [
+        ("A", 1, 8, None), *[("A", 9 - m, m, 50.0 + m) for m in (7, 6, 5, 4, 3)], ("B", 1, 1, None)]

@@ -101,3 +101,17 @@ def test_feed_jobs(spark):
     assert status[("MK1", "sentiment")] == ("ok", 2)
     assert status[("MK1", "exposure")] == ("no_file", 0)
     assert status[("MK2", "exposure")] == ("bad_file", 0)
+
+
+def test_exposure_means_and_files_that_cannot_be_read(spark):
+    # a made-up survey; its header has no date, so the first row of the first sheet counts as one
+    exposure = make_xlsx([("N", {(0, 0): "Week", (0, 1): "Bearish mean", (0, 2): "Mean exposure", (0, 3): "Average",
+                                 (1, 0): dt.date(2024, 1, 3), (1, 2): 40, (1, 3): 1, (2, 0): dt.date(2024, 1, 10), (2, 2): 61.5,
+                                 (3, 0): dt.date(2024, 1, 31), (3, 3): 5,  # a week without a reading
+                                 (4, 0): "2/7/2024", (4, 2): "-12", (5, 0): "Notes", (5, 2): 99})])
+    wf = WorkbookFeeds(_files(spark, [("landing/A/naaim_2024.xlsx", exposure), ("landing/B/naaim.xlsx", b"not a zip")]))
+    assert {(r["market"], r["date"]): r["naaim"] for r in wf.exposure().collect()} == {
+        ("A", dt.date(2024, 1, 31)): 50.75, ("A", dt.date(2024, 2, 29)): -12.0}
+    picked = {(r["market"], r["role"]): (r["col_idx"], r["header_text"]) for r in wf.columns.collect()}
+    # an unreadable file keeps the assumed place of its dates, but has no text there and no values
+    assert picked == {("A", "date"): (0, "Week"), ("A", "value"): (2, "Mean exposure"), ("B", "date"): (0, None), ("B", "value"): (None, None)}
