@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatpanel import sinks
-from heatpanel.plans import analytics, html_jobs, ingest, nowcast, refetch, score, tactical, workbook_jobs
+from heatpanel.plans import analytics, html_jobs, ingest, nowcast, refetch, score, tactical, triggers, weights, workbook_jobs
 from heatpanel.plans.feeds import Feeds
 from heatpanel.session import materialize, scratch_path, stored
 from heatpanel.sources import api_pages
@@ -315,6 +315,18 @@ def signal_predictive_power(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.signal_power(f.percentiles, _prices(f))
 
 
+def regime_price_triggers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The prices at which each market's current regime would turn hotter or cooler."""
+    f = Feeds(spark, base_dir)
+    return triggers.price_triggers(f.filled, f.signals, f.percentiles, f.scores)
+
+
+def weight_tuning_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Year by year, the pillar weights that earlier years would have suggested, and how they did."""
+    f = Feeds(spark, base_dir)
+    return weights.tuned_weights(f.percentiles, _prices(f))
+
+
 def signal_quantiles_cross_market(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.signal_quantiles(Feeds(spark, base_dir).signals)
 
@@ -362,6 +374,11 @@ def approx_walk_forward_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     return _model(spark, base_dir).walk_forward_auc(sketched=True)
 
 
+def auc_confidence_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each market's walk-forward AUC could be luck, allowing for overlapping labels."""
+    return _model(spark, base_dir).auc_confidence_bands()
+
+
 def net_probability(spark: SparkSession, base_dir: str) -> DataFrame:
     return _model(spark, base_dir).net_probability()
 

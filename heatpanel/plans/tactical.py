@@ -176,7 +176,7 @@ class TacticalModel:
     def _test_scores(self) -> DataFrame:
         """Every tested row once per target, with its label as ``y`` and its fold's probability."""
         tested = self.train.filter(F.col("test_fold").isNotNull()).select(
-            "market", F.col("test_fold").alias("fold"), *ALL_FEATURES,
+            "market", "date", F.col("test_fold").alias("fold"), *ALL_FEATURES,
             F.inline(F.array(*[F.struct(F.lit(t).alias("target"), F.col(t).alias("y")) for t in TARGETS])))
         return M.linear_score(_for_plain_features(self.fits), tested, KEYS, ALL_FEATURES)
 
@@ -191,6 +191,18 @@ class TacticalModel:
         return (grid.join(means, ["market", "target"], "left")
                 .select("market", "target", "auc", F.coalesce(F.col("n_folds"), F.lit(0)).alias("n_folds")))
 
+    def auc_confidence_bands(self, draws: int = 4000) -> DataFrame:
+        """How far each walk-forward AUC could be luck: its 5 % and 95 % points over random draws of whole blocks.
+
+        Labels look ``horizon`` rows ahead, so rows of a fold are drawn in blocks of
+        that length.  With ``draws`` draws the points are off by about a third of a
+        percent of the distribution.  A market's test rows are bounded by the calendar.
+        """
+        scored = self._test_scores().select("market", "target", "fold", "date", "p", "y")
+        return scored.groupBy("market", "target").applyInPandas(
+            lambda rows: M.block_bootstrap_auc(rows, self.spec.horizon, draws),
+            "market string, target string, auc double, low double, high double, n_blocks bigint")
+
     def status(self) -> DataFrame:
         """Per market: 'ok', or why it gets no probabilities ('no_training_rows', 'single_class')."""
         label = {t: F.when(_trainable(), F.col(t)) for t in TARGETS}
