@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import read_table
+from .tables import read_table, stored
 
 CHARS_PER_EDIT = 25
 BLOCK_CHARS = 1 << 24
@@ -66,6 +66,11 @@ def leaked_items(text: str, items: list[str], automaton) -> dict[int, int]:
             tried.add((index, start))
             item = items[index]
             budget = len(item) // CHARS_PER_EDIT
+            if not budget:
+                # the piece is the item; it must not begin or end within a word
+                if not text[max(0, start - 1):start].isalnum() and not text[end + 1:end + 2].isalnum():
+                    found[index] = 0
+                continue
             near = text[max(0, start - budget):start + len(item) + budget]
             edits = 0 if item in near else edit_distance_within(item, near)
             if edits <= budget:
@@ -87,25 +92,35 @@ def _automaton(items: list[str]):
     return automaton
 
 
-def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, min_chars: int = CHARS_PER_EDIT) -> DataFrame:
+def distinct_items(benchmark: DataFrame) -> DataFrame:
+    """(item, item_id): every plain text of ``benchmark`` (item_id, text) once, under its smallest id."""
+
+    def plain_texts(batches):
+        for b in batches:
+            yield b.assign(item=b["text"].map(plain))[["item", "item_id"]]
+
+    items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("bigint").alias("item_id"), "text")
+    return (items.mapInPandas(plain_texts, "item string, item_id bigint").where("item <> ''")
+            .groupBy("item").agg(F.min("item_id").alias("item_id")))
+
+
+def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """(doc_id, item_id, edits) wherever a document holds a benchmark item.
 
-    One edit is allowed per 25 characters.  Items with equal text count as the
-    one with the smallest id.  Null and empty items, and items under
-    ``min_chars`` characters, which ordinary prose may hold, match nothing.  The benchmark
-    goes to the tasks in blocks of about 16 million characters; a larger
-    benchmark means more passes over the documents, not larger broadcasts.
+    One edit is allowed per 25 characters; shorter items must occur unchanged and
+    as whole words.  Items with equal text, apart from capitals and white space,
+    count as the one with the smallest id.  Null and empty items match nothing.
+    The benchmark goes to the tasks in blocks of about ``block_chars`` characters; a
+    larger benchmark means more passes over the documents, not larger broadcasts.
     """
     spark = documents.sparkSession
-    size = benchmark.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
-    blocks = max(1, -(-size // BLOCK_CHARS))
+    items = stored(distinct_items(benchmark), "benchmark-items")
+    size = items.agg(F.coalesce(F.sum(F.length("item")), F.lit(0))).first()[0]
+    blocks = max(1, -(-size // block_chars))
     leaks = spark.createDataFrame([], LEAKS)
     for block in range(blocks):
-        own = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).select("item_id", "text")
-        first: dict[str, int] = {}
-        for r in own.where("item_id is not null and text is not null").orderBy("item_id").toLocalIterator():
-            if len(item := plain(r["text"])) >= min_chars:
-                first.setdefault(item, r["item_id"])
+        own = items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block)
+        first = {r["item"]: r["item_id"] for r in own.toLocalIterator()}
         if first:
             leaks = leaks.union(_search(documents, first))
     return leaks.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))

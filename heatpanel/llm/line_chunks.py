@@ -74,9 +74,10 @@ def remove_repeated_chunks(documents: DataFrame) -> DataFrame:
             .select(F.col("w.hash").alias("hash"), F.get("chunks", F.col("w.pos")).alias("chunk"))
             .where(F.xxhash64("chunk") == F.col("hash")).dropDuplicates(["hash"]))
     repeats = (later.join(kept, "hash").groupBy("doc_id")
-               .agg(F.map_from_entries(F.collect_list(F.struct("pos", "chunk"))).alias("_repeats")))
+               .agg(F.map_from_entries(F.collect_list(F.struct(F.struct("pos", "hash").alias("at"), "chunk"))).alias("_repeats")))
     own = chunks()
-    left = F.filter(own, lambda c, i: ~F.coalesce(F.try_element_at(F.col("_repeats"), i) == c, F.lit(False)))
+    at = lambda c, i: F.struct(i.alias("pos"), F.xxhash64(c).alias("hash"))
+    left = F.filter(own, lambda c, i: ~F.coalesce(F.try_element_at(F.col("_repeats"), at(c, i)) == c, F.lit(False)))
     removed = F.when(F.col("_repeats").isNotNull(), left)
     joined = documents.join(repeats, "doc_id", "left").withColumn("_left", removed)
     return joined.select(*[F.coalesce(F.array_join("_left", "\n"), F.col("text")).alias("text") if c == "text" else F.col(f"`{c}`")

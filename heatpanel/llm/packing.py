@@ -42,8 +42,9 @@ def place_lengths(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
             if packs and packs[0][0] + length <= capacity:
                 used, first, n = heappop(packs)
             else:
-                used, first, n = 0, sequences, left
-                sequences += left
+                # as many new packs as the rest of this length fills; the next rounds stack them up
+                used, first, n = 0, sequences, -(-left // (capacity // length))
+                sequences += n
             taken = min(n, left)
             placed.append((length, rank, taken, first, used))
             if n > taken:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -29,8 +30,9 @@ CHUNK = 1 << 20
 ARCHIVE_BYTES = 1 << 30
 REVISIT_FROM = 1000
 MANIFEST = "archive string, records bigint, bytes bigint"
-CHUNKS = {"record_id": pa.int64(), "record_type": pa.string(), "refers_to": pa.int64(), "chunk": pa.int64(), "data": pa.binary(),
-          "payload_bytes": pa.int64(), "payload_digest": pa.string(), "last": pa.bool_()}
+CHUNKS = {"record_id": pa.int64(), "record_type": pa.string(), "refers_to": pa.int64(), "record_uri": pa.string(),
+          "refers_to_uri": pa.string(), "chunk": pa.int64(), "data": pa.binary(), "payload_bytes": pa.int64(),
+          "payload_digest": pa.string(), "last": pa.bool_()}
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 
@@ -46,9 +48,9 @@ def with_revisits(pages: DataFrame, from_bytes: int = REVISIT_FROM) -> DataFrame
 
     Of the records with equal payloads of at least ``from_bytes`` bytes the one
     with the largest record_id is kept in full, and the others refer to it.
-    Rows without an id are always kept in full.
+    Rows without an id are always kept in full.  Columns of these names are replaced.
     """
-    digested = pages.withColumn("payload_digest", F.sha1("payload"))
+    digested = pages.drop("payload_digest", "refers_to").withColumn("payload_digest", F.sha1("payload"))
     ids = digested.where(F.octet_length("payload") >= from_bytes).select("record_id", "payload_digest")
     kept = ids.groupBy("payload_digest").agg(F.max("record_id").alias("refers_to"))
     revisits = ids.join(kept, "payload_digest").where("record_id < refers_to").distinct()
@@ -100,7 +102,8 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
             return pa.RecordBatch.from_pydict({"archive": [f"{folder}/{name}"], "records": [records], "bytes": [size]})
 
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(batch.num_rows):
+                row = {c: batch[c][i].as_py() for c in batch.schema.names}  # one payload at a time
                 if out is None:
                     name, records = f"pages-{uuid.uuid4().hex}.warc.gz", 0
                     out = store.open_output_stream(f"{path}/{name}", compression=None)
@@ -150,9 +153,19 @@ def read_records(stream) -> Iterator[tuple[dict[str, str], Iterator[bytes]]]:
         yield head, payload()
 
 
-def _page(urn: str | None) -> int | None:
-    number = (urn or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(number) if number else None
+def _page(uri: str | None) -> int | None:
+    """The page that an id of :func:`write_archives` stands for; none for the ids of other writers."""
+    number = re.fullmatch(r"urn:page:(-?\d+)", uri or "")
+    return int(number[1]) if number else None
+
+
+def _ahead(pieces: Iterator[bytes]) -> Iterator[tuple[bytes, bool]]:
+    """Each piece, and whether it is the last; one empty piece if there is none."""
+    piece = next(pieces, b"")
+    for after in pieces:
+        yield piece, False
+        piece = after
+    yield piece, True
 
 
 def read_chunks(archives: DataFrame) -> DataFrame:
@@ -161,7 +174,8 @@ def read_chunks(archives: DataFrame) -> DataFrame:
     ``payload_bytes`` and ``payload_digest`` cover the payload up to and with the
     chunk; in the row marked ``last`` they are those of the whole payload.  A
     revisit and an empty payload give one row without data; a revisit's length
-    and digest are those it states.
+    and digest are those it states, if any.  Archives of other writers are read
+    too: their record ids stand in ``record_uri``, and ``record_id`` is null.
     """
 
     def read(batches):
@@ -184,22 +198,23 @@ def _batches(records) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), CHUNKS.values())], list(CHUNKS))
 
     for head, pieces in records:
-        own = _page(head["warc-record-id"]), head["warc-type"], _page(head.get("warc-refers-to"))
+        uri, refers_to = (head[k].strip("<>") if k in head else None for k in ("warc-record-id", "warc-refers-to"))
+        own = _page(uri), head["warc-type"], _page(refers_to), uri, refers_to
         if head["warc-type"] == "revisit":
-            rows.append((*own, 0, None, int(head["warc-payload-length"]), head["warc-payload-digest"].removeprefix("sha1:"), True))
+            for _ in pieces:
+                pass
+            size, digest = head.get("warc-payload-length"), head.get("warc-payload-digest")
+            rows.append((*own, 0, None, size and int(size), digest and digest.removeprefix("sha1:"), True))
             continue
-        digest, size, whole = hashlib.sha1(), 0, int(head["warc-payload-length"])
-        number = -1
-        for number, piece in enumerate(pieces):
+        digest, size = hashlib.sha1(), 0
+        for number, (piece, last) in enumerate(_ahead(pieces)):
             digest.update(piece)
             size += len(piece)
             held += len(piece)
-            rows.append((*own, number, piece, size, digest.hexdigest(), size == whole))
+            rows.append((*own, number, piece or None, size, digest.hexdigest(), last))
             if held >= CHUNK:
                 yield batch()
                 rows, held = [], 0
-        if number < 0:
-            rows.append((*own, 0, None, 0, digest.hexdigest(), True))
     if rows:
         yield batch()
 

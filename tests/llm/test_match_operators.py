@@ -136,8 +136,11 @@ def test_leaks_with_and_without_edits(spark):
     docs += [(200 + i, around(edited(items[i][1], len(items[i][1]) // 3))) for i in range(10, 30)]
     df, bench = spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id bigint, text string")
     got = {(r["doc_id"], r["item_id"]) for r in decontamination.benchmark_leaks(df, bench).collect()}
-    assert got == {(1, 1), (2, 2), (4, 4), (9, 1), (9, 8)} | {(100 + i, i) for i in range(10, 30)}
-    assert decontamination.without_leaks(df, bench).count() == 4 + 20
+    short = {(i, 92) for i, t in docs if i is not None and "ab" in (t or "").split()}  # a short item counts as a whole word
+    assert (7, 92) in short
+    want = {(1, 1), (2, 2), (4, 4), (9, 1), (9, 8)} | {(100 + i, i) for i in range(10, 30)} | short
+    assert got == want
+    assert decontamination.without_leaks(df, bench).count() == len(docs) - sum(i in {d for d, _ in want} for i, _ in docs)
     assert decontamination.benchmark_leaks(df, bench.limit(0)).count() == 0
 
 
