@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import numpy as np
 import xxhash
@@ -136,7 +137,8 @@ def test_leaks_with_and_without_edits(spark):
     docs += [(200 + i, around(edited(items[i][1], len(items[i][1]) // 3))) for i in range(10, 30)]
     df, bench = spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id bigint, text string")
     got = {(r["doc_id"], r["item_id"]) for r in decontamination.benchmark_leaks(df, bench).collect()}
-    short = {(i, 92) for i, t in docs if i is not None and "ab" in (t or "").split()}  # a short item counts as a whole word
+    # a short item counts as a whole word
+    short = {(i, 92) for i, t in docs if i is not None and re.search(r"(?<![a-z])ab(?![a-z])", (t or "").lower())}
     assert (7, 92) in short
     want = {(1, 1), (2, 2), (4, 4), (9, 1), (9, 8)} | {(100 + i, i) for i in range(10, 30)} | short
     assert got == want
