@@ -198,9 +198,9 @@ class TacticalModel:
         that length.  With ``draws`` draws the points are off by about a third of a
         percent of the distribution.  A market's test rows are bounded by the calendar.
         """
-        scored = self._test_scores().select("market", "target", "fold", "date", "p", "y")
+        scored, block = self._test_scores().select("market", "target", "fold", "date", "p", "y"), self.spec.horizon
         return scored.groupBy("market", "target").applyInPandas(
-            lambda rows: M.block_bootstrap_auc(rows, self.spec.horizon, draws),
+            lambda rows: M.block_bootstrap_auc(rows, block, draws),
             "market string, target string, auc double, low double, high double, n_blocks bigint")
 
     def status(self) -> DataFrame:

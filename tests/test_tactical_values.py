@@ -96,6 +96,10 @@ def test_auc_net_probability_contributions_and_report(market):
     got = {r["target"]: (r["auc"], r["n_folds"]) for r in model.walk_forward_auc().collect()}
     for target in TARGETS:
         assert got[target][1] == auc[target][1] > 0 and abs(got[target][0] - auc[target][0]) < 1e-9
+    bands = {r["target"]: r for r in model.auc_confidence_bands().collect()}
+    for target in TARGETS:
+        assert abs(bands[target]["auc"] - auc[target][0]) < 1e-9 and bands[target]["low"] < auc[target][0] < bands[target]["high"]
+        assert bands[target]["n_blocks"] == auc[target][1] * -(-block // AHEAD)
     net = model.net_probability().first()
     assert net["as_of"] == latest["date"]
     assert np.allclose([net["p_rally"], net["p_decline"], net["net"]], [p["rally"], p["decline"], p["rally"] - p["decline"]], atol=1e-7)
