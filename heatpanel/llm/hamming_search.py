@@ -17,10 +17,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .tables import read_table
+from .tables import read_table, stored
 
 SEGMENT = 16
 ROWS_PER_BLOCK = 1 << 14
+MOST_TASKS = 10_000
 QUERIES_PER_BLOCK = 1 << 12
 FOUND = "query_id bigint, neighbour_id bigint, distance int"
 
@@ -106,9 +107,13 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
     rows, row_blocks = sized(rows, ROWS_PER_BLOCK)
     queries, query_blocks = sized(queries, QUERIES_PER_BLOCK)
 
+    # a stated number of tasks keeps Spark from merging pairs of blocks, which are small but take long
+    tasks = min(row_blocks * query_blocks, MOST_TASKS)
+
     def dealt(df, own, own_blocks, other, other_blocks):
         own_block = F.pmod(F.xxhash64("id"), F.lit(own_blocks)).alias(own)
-        return df.select("id", "code", own_block, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(other_blocks - 1))).alias(other))
+        pairs = df.select("id", "code", own_block, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(other_blocks - 1))).alias(other))
+        return pairs.repartition(tasks, "row_block", "query_block")
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if not len(left) or not len(right):
@@ -125,5 +130,5 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
 
 def nearest_embeddings(spark: SparkSession, base_dir: str, k: int = 10, query_every: int = 20) -> DataFrame:
     """The ``k`` nearest sign codes among all embeddings, for every id divisible by ``query_every``."""
-    codes = read_table(spark, base_dir, "embeddings").select(F.col("vec_id").alias("id"), sign_code("embedding").alias("code"))
+    codes = stored(read_table(spark, base_dir, "embeddings").select(F.col("vec_id").alias("id"), sign_code("embedding").alias("code")), "sign-codes")
     return nearest_codes(codes, codes.where(F.col("id") % query_every == 0), k)
