@@ -215,6 +215,40 @@ def test_passages_are_found_behind_a_line_that_an_earlier_document_holds(spark):
     assert {(r["doc_id"], r["source_id"], r["start"], r["n_words"]) for r in got} == {(3, 1, 30, 55), (4, 2, 30, 55)}
 
 
+def test_passages_are_found_although_earlier_documents_hold_each_of_their_lines(spark):
+    rng = random.Random(13)
+    lines = [words(rng, 33) for _ in range(3)]
+    apart = lambda: " ".join(w for line in lines for w in line + words(rng, 40))
+    near = [w for line in lines for w in line][:98]
+    changed = [("changed" if i in (30, 70) else w) for i, w in enumerate(near)]
+    docs = [(1, apart()), (2, apart()), (3, " ".join(words(rng, 20) + near + words(rng, 30))), (4, " ".join(words(rng, 50) + changed))]
+    got = passages.repeated_passages(spark.createDataFrame(docs, DOCS)).collect()
+    assert {(r["doc_id"], r["source_id"], r["start"], r["source_start"], r["n_words"]) for r in got} == {(4, 3, 50, 20, 98)}
+
+
+def test_passages_equal_a_search_of_all_pairs_of_stretches(spark):
+    rng = random.Random(14)
+    pool, docs = [words(rng, rng.randint(20, 120)) for _ in range(12)], []
+    for i in range(60):
+        parts = []
+        for _ in range(rng.randint(1, 3)):
+            parts += [w if rng.random() > 0.012 else "changed" for w in rng.choice(pool)] + words(rng, rng.randint(0, 40))
+        docs.append((i, parts))
+    shingles = {i: [tuple(d[k:k + 5]) for k in range(len(d) - 4)] for i, d in docs}
+    want = set()  # (document, start) of every 50-word stretch that an earlier document holds at a similarity of 0.8
+    for i, own in shingles.items():
+        for a in range(len(own) - 45):
+            mine = set(own[a:a + 46])
+            for j in range(i):
+                near = [k for k, s in enumerate(shingles[j][:-45]) if s == own[a] or shingles[j][k + 45] == own[a + 45]]
+                if any(len(mine & (s := set(shingles[j][k:k + 46]))) >= 0.8 * len(mine | s) for k in near):
+                    want.add((i, a))
+                    break
+    got = passages.repeated_passages(spark.createDataFrame([(i, " ".join(d)) for i, d in docs], DOCS)).collect()
+    found = {(r["doc_id"], k) for r in got for k in range(r["start"], r["start"] + r["n_words"] - 49)}
+    assert len(want) > 1000 and len(want & found) >= 0.9 * len(want)
+
+
 def test_overlapping_passages_keep_their_places_in_the_source(spark):
     rng = random.Random(12)
     text = words(rng, 140)
