@@ -188,7 +188,7 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 cells = decode_workbook(bytes(content))
                 err = None
             except Exception as e:  # a broken file is reported, not fatal
-                cells, err = [], f"{type(e).__name__}: {e}"[:500]
+                cells, err = [], f"{type(e).__name__}: {e}"
             recs.append((path, None, None, None, None, None, True, err))
             recs.extend((path, s, n, r, c, t, False, None) for s, n, r, c, t in cells)
         df = pd.DataFrame.from_records(recs, columns=cols)
