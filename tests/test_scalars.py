@@ -154,3 +154,14 @@ def test_dyadic_percentile_exact_and_bounded(spark):
         else:
             assert exact[day] == want
             assert abs(approx[day] - want) < 1.0
+
+
+def test_block_percentile_keeps_one_row_per_value(spark):
+    rows = [(m, dt.date(2001, 1, 1) + dt.timedelta(days=i), float(i * 7 % 11)) for m in ("a", "b") for i in range(300)]
+    df = spark.createDataFrame(rows, "market string, date date, value double")
+    ranked = W.expanding_percentile_blocks(df, ["market"], tolerance=0.009)
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan and "Expand" not in plan and "Union" not in plan
+    # every level reuses the one partitioning by key
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert ranked.count() == len(rows)
