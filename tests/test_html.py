@@ -51,3 +51,12 @@ def test_monthly_series_uses_latest_page_and_latest_date(spark):
     pages = _pages(spark, [(1, "MK1", "long_price", 17, PAGE), (2, "MK1", "long_price", 10, old)])
     got = {r["date"]: r["value"] for r in html_monthly_series(pages).collect()}
     assert got == {dt.date(2026, 6, 30): 1032.79, dt.date(2026, 5, 31): 32.99}
+
+
+def test_each_page_is_handed_on_before_the_next_is_parsed():
+    import pandas as pd
+
+    from heatpanel.sources.html_pages import _rows_batches
+    pages = pd.DataFrame({"page_id": [1, 2, 3], "html": ["<table><tr><td>x<td>y<tr><td>z</table>", None, "<table><tr><td>w</table>"]})
+    frames = list(_rows_batches(iter([pages])))
+    assert [f.values.tolist() for f in frames] == [[[1, 0, ["x", "y"]], [1, 1, ["z"]]], [], [[3, 0, ["w"]]]]

@@ -4,8 +4,10 @@ import datetime as dt
 import io
 import zipfile
 
+import pandas as pd
+
 from heatpanel.plans.workbook_jobs import WorkbookFeeds
-from heatpanel.sources.workbooks import decode_workbook
+from heatpanel.sources.workbooks import _decode_batches, decode_workbook
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -115,3 +117,12 @@ def test_exposure_means_and_files_that_cannot_be_read(spark):
     picked = {(r["market"], r["role"]): (r["col_idx"], r["header_text"]) for r in wf.columns.collect()}
     # an unreadable file keeps the assumed place of its dates, but has no text there and no values
     assert picked == {("A", "date"): (0, "Week"), ("A", "value"): (2, "Mean exposure"), ("B", "date"): (0, None), ("B", "value"): (None, None)}
+
+
+def test_each_file_is_handed_on_before_the_next_is_decoded():
+    book = make_xlsx([("Data", {(0, 0): "Date", (0, 1): "Value"})])
+    files = pd.DataFrame({"path": ["a.xlsx", "b.xlsx", "c.xlsx"], "content": [book, b"made-up broken file", book]})
+    frames = list(_decode_batches(iter([files])))
+    assert [f["path"].unique().tolist() for f in frames] == [["a.xlsx"], ["b.xlsx"], ["c.xlsx"]]
+    assert [len(f) for f in frames] == [3, 1, 3]
+    assert frames[1]["decode_error"].notna().all()
