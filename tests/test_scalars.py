@@ -165,3 +165,24 @@ def test_block_percentile_keeps_one_row_per_value(spark):
     # every level reuses the one partitioning by key
     assert plan.count("Exchange hashpartitioning") == 1
     assert ranked.count() == len(rows)
+
+
+def test_percentiles_of_many_columns_match_frame_version(spark):
+    import random
+    rnd = random.Random(3)
+    # made-up columns with ties and gaps, one of them empty
+    value = lambda: float(rnd.randint(-9, 9)) if rnd.random() > 0.2 else None
+    rows = [(m, dt.date(2001, 1, 1) + dt.timedelta(days=i), value(), value(), None) for m in ("a", None) for i in range(300)]
+    df = spark.createDataFrame(rows, "market string, date date, x double, y double, z double").orderBy("x")
+    cols = ["x", "y", "z"]
+    want = df.select("market", "date", *[W.expanding_percentile(F.col(c), ["market"]).alias(c) for c in cols])
+    got = W.expanding_percentiles(df, ["market"], cols)
+    assert got.columns == want.columns
+    assert set(map(tuple, got.collect())) == set(map(tuple, want.collect()))
+
+
+def test_signal_percentiles_keep_no_history_per_row(spark):
+    from heatpanel.plans.score import signal_percentiles
+    from heatpanel.spec import SIGNALS
+    signals = spark.createDataFrame([], "market string, date date, " + ", ".join(f"{s} double" for s in SIGNALS))
+    assert "collect_list" not in signal_percentiles(signals)._jdf.queryExecution().optimizedPlan().toString()
