@@ -186,3 +186,11 @@ def test_signal_percentiles_keep_no_history_per_row(spark):
     from heatpanel.spec import SIGNALS
     signals = spark.createDataFrame([], "market string, date date, " + ", ".join(f"{s} double" for s in SIGNALS))
     assert "collect_list" not in signal_percentiles(signals)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_iso_dates_are_cast_and_not_parsed_by_a_format(spark):
+    from heatpanel.functions.scalars import parse_iso_date
+    texts = ["2024-02-29", "2023-02-29", "2024-2-9", " 2024-02-09", "2024-02-09 ", "2024-02-09T00:00", "2024", "", None]
+    df = spark.createDataFrame([(x,) for x in texts], "x string").select("x", parse_iso_date("x").alias("d"))
+    assert [r["d"] for r in df.collect()] == [dt.date(2024, 2, 29)] + [None] * 8
+    assert "gettimestamp" not in df._jdf.queryExecution().optimizedPlan().toString()
