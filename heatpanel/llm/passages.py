@@ -16,12 +16,12 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .tables import read_table, stored
@@ -33,7 +33,7 @@ COMMON = 25 - SHINGLE + 1  # stretches that similar share 25 successive words
 NEAR = 200
 PART = 64
 PAIRS = ((0, 1), (2, 3), (4, 5), (6, 7))
-ALL = (tuple(range(8)),)
+STRICTER = ((0, 1, 2, 3), (4, 5, 6, 7))
 BASE = np.uint64(0x100000001B3)
 BLOCK_BYTES = 1 << 21
 SPACE = np.isin(np.arange(256), (9, 10, 11, 12, 13, 32))
@@ -154,6 +154,14 @@ def signatures_of(ids: list, texts: list[str | None], agreeing: tuple[tuple[int,
             yield pd.DataFrame({"key": _mixed(key).view(np.int64), "doc_id": np.array(own, np.int64)[doc[at]], "at": at - begins[doc[at]]})
 
 
+def _by_pair(links: DataFrame) -> DataFrame:
+    """Links (source_id, source_at, doc_id, at) as places by pair of documents."""
+    return (links.groupBy("source_id", "doc_id", (F.col("at") - F.col("source_at")).alias("shift"), F.floor(F.col("at") / PART).alias("part"))
+            .agg(F.min("at").alias("at"))
+            .groupBy("source_id", "doc_id").agg(F.collect_list(F.struct("at", "shift")).alias("places"))
+            .select("source_id", "doc_id", F.col("places.at").alias("places"), F.col("places.shift").alias("shifts")))
+
+
 def _linked(signatures: DataFrame) -> DataFrame:
     """Link every signature to the first document that has it, as places by pair of documents.
 
@@ -163,11 +171,7 @@ def _linked(signatures: DataFrame) -> DataFrame:
     """
     first = (signatures.groupBy("key").agg(F.min("doc_id").alias("source_id"), F.min_by("at", "doc_id").alias("source_at"), F.max("doc_id").alias("last"))
              .where("source_id < last").drop("last"))
-    return (signatures.join(stored(first, "repeated-signatures"), "key").where("doc_id <> source_id")
-            .groupBy("source_id", "doc_id", (F.col("at") - F.col("source_at")).alias("shift"), F.floor(F.col("at") / PART).alias("part"))
-            .agg(F.min("at").alias("at"))
-            .groupBy("source_id", "doc_id").agg(F.collect_list(F.struct("at", "shift")).alias("places"))
-            .select("source_id", "doc_id", F.col("places.at").alias("places"), F.col("places.shift").alias("shifts")))
+    return _by_pair(signatures.join(stored(first, "repeated-signatures"), "key").where("doc_id <> source_id"))
 
 
 def close_stretches(same: np.ndarray, source: np.ndarray | None = None, cost: int = 4, least: int = 0) -> Iterator[tuple[int, int]]:
@@ -333,8 +337,8 @@ def _signatures(documents: DataFrame, agreeing: tuple[tuple[int, ...], ...]) ->
     return documents.mapInPandas(made, SIGNATURES)
 
 
-def _compare(documents: DataFrame, signatures: DataFrame) -> DataFrame:
-    links = stored(_linked(signatures), "passage-links")
+def _compare(documents: DataFrame, links: DataFrame) -> DataFrame:
+    links = stored(links, "passage-links")
     source, own = documents.alias("source"), documents.alias("own")
     pairs = (links.withColumnRenamed("doc_id", "own_id").join(source, F.col("source_id") == F.col("source.doc_id"))
              .select("source_id", "own_id", "places", "shifts", F.col("source.text").alias("source_text"))
@@ -343,6 +347,40 @@ def _compare(documents: DataFrame, signatures: DataFrame) -> DataFrame:
     return stored(pairs.mapInPandas(_compared, PASSAGES), "compared-passages")
 
 
+def _unexplained(compared: DataFrame) -> DataFrame:
+    """The parts of documents around those places that were compared and lie in no passage."""
+    passages, places = compared.where("source_id is not null"), compared.where("source_id is null").select("doc_id", F.col("start").alias("at")).distinct()
+    left = places.join(passages, (places["doc_id"] == passages["doc_id"]) & F.col("at").between(F.col("start"), F.col("start") + F.col("n_words") - SHINGLE), "left_anti")
+    return left.select("doc_id", F.explode(F.sequence(F.floor((F.col("at") - SPAN) / PART), F.floor((F.col("at") + SPAN) / PART))).alias("part")).distinct()
+
+
+def _further_passages(documents: DataFrame, parts: DataFrame) -> Iterator[DataFrame]:
+    """Compare the unexplained ``parts`` with one earlier document after the other that shares a stricter signature.
+
+    Each round takes twice as many documents of a group as the one before, and
+    only places that are still in no passage go on.
+    """
+    in_part = F.floor(F.col("at") / PART).alias("part")
+    suspects = documents.join(parts.select("doc_id").distinct(), "doc_id", "left_semi")
+    own = stored(_signatures(suspects, STRICTER).select("*", in_part).join(parts, ["doc_id", "part"], "left_semi"), "further-signatures")
+    holders = (_signatures(documents, STRICTER).join(own.groupBy("key").agg(F.max("doc_id").alias("last")), "key").where("doc_id < last")
+               .groupBy("key", F.col("doc_id").alias("source_id")).agg(F.min("at").alias("source_at")))
+    holders = stored(holders.withColumn("turn", F.row_number().over(Window.partitionBy("key").orderBy("source_id"))), "signature-holders")
+    named = holders.select(F.col("source_id").alias("doc_id")).union(own.select("doc_id")).distinct()
+    documents = stored(documents.join(named, "doc_id", "left_semi"), "further-documents")
+    turns, first = holders.agg(F.max("turn")).first()[0] or 0, 1
+    while first <= turns:
+        now = holders.where(F.col("turn").between(first, 2 * first - 1))
+        compared = _compare(documents, _by_pair(own.join(now, "key").where("source_id < doc_id")))
+        yield compared.where("source_id is not null")
+        first *= 2
+        if first <= turns:
+            found = compared.where("source_id is not null").select(F.col("doc_id").alias("found_id"), "start", "n_words")
+            inside = (F.col("doc_id") == F.col("found_id")) & F.col("at").between(F.col("start"), F.col("start") + F.col("n_words") - SHINGLE)
+            own = stored(own.join(found, inside, "left_anti").join(holders.where(F.col("turn") >= first).groupBy("key").agg(F.min("source_id").alias("next")), "key")
+                         .where("next < doc_id").drop("next"), "further-signatures")
+
+
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """Passages of 50 words or more of ``documents`` (doc_id, text) that an earlier document holds too.
 
@@ -355,17 +393,13 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
 
     Stretches that agree in two functions are compared with the first document
     that has them.  Where that shares only a part, such as a common line, the
-    stretches around it are compared again with the first that agrees in all functions.
+    stretches around it are compared with all earlier documents that agree in
+    four functions, until a passage is found.
     """
     documents = documents.select("doc_id", "text").where("doc_id is not null")
-    compared = _compare(documents, _signatures(documents, PAIRS))
-    passages, places = compared.where("source_id is not null"), compared.where("source_id is null").select("doc_id", F.col("start").alias("at")).distinct()
-    left = places.join(passages, (places["doc_id"] == passages["doc_id"]) & F.col("at").between(F.col("start"), F.col("start") + F.col("n_words") - SHINGLE), "left_anti")
-    parts = left.select("doc_id", F.explode(F.sequence(F.floor((F.col("at") - SPAN) / PART), F.floor((F.col("at") + SPAN) / PART))).alias("part")).distinct()
-    parts = stored(parts, "unexplained-places")
-    again = _signatures(documents.join(parts.select("doc_id").distinct(), "doc_id", "left_semi"), ALL)
-    again = again.withColumn("part", F.floor(F.col("at") / PART)).join(parts, ["doc_id", "part"], "left_semi").select("key", "doc_id", "at")
-    return passages.union(_compare(documents, stored(again, "further-signatures")).where("source_id is not null")).distinct()
+    compared = _compare(documents, _linked(_signatures(documents, PAIRS)))
+    parts = stored(_unexplained(compared), "unexplained-places")
+    return reduce(DataFrame.union, _further_passages(documents, parts), compared.where("source_id is not null")).distinct()
 
 
 def repeated_document_passages(spark: SparkSession, base_dir: str) -> DataFrame:

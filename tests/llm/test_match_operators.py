@@ -226,6 +226,18 @@ def test_passages_are_found_although_earlier_documents_hold_each_of_their_lines(
     assert {(r["doc_id"], r["source_id"], r["start"], r["source_start"], r["n_words"]) for r in got} == {(4, 3, 50, 20, 98)}
 
 
+def test_passages_are_found_in_documents_that_have_another_source_there(spark):
+    rng = random.Random(15)
+    docs, whole = [], set()
+    for i in range(0, 36, 3):
+        before, line, after = words(rng, 10), words(rng, 45), words(rng, 5)
+        texts = (before + line, before + line + after, line + after)
+        docs += [(i + k, " ".join(words(rng, 30) + text + words(rng, 30))) for k, text in enumerate(texts)]
+        whole |= {(i + 1, i, 30, 55), (i + 2, i + 1, 30, 50)}
+    got = passages.repeated_passages(spark.createDataFrame(docs, DOCS)).collect()
+    assert {(r["doc_id"], r["source_id"], r["start"], r["n_words"]) for r in got} == whole
+
+
 def test_passages_equal_a_search_of_all_pairs_of_stretches(spark):
     rng = random.Random(14)
     pool, docs = [words(rng, rng.randint(20, 120)) for _ in range(12)], []
