@@ -21,7 +21,7 @@ from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import read_table, stored
@@ -33,12 +33,14 @@ COMMON = 25 - SHINGLE + 1  # stretches that similar share 25 successive words
 NEAR = 200
 PART = 64
 PAIRS = ((0, 1), (2, 3), (4, 5), (6, 7))
-STRICTER = ((0, 1, 2, 3), (4, 5, 6, 7))
 BASE = np.uint64(0x100000001B3)
 BLOCK_BYTES = 1 << 21
 SPACE = np.isin(np.arange(256), (9, 10, 11, 12, 13, 32))
 SIGNATURES = "key bigint, doc_id bigint, at int"
 PASSAGES = "doc_id bigint, start int, source_id bigint, source_start int, n_words int, similarity double"
+PASSAGE_COLUMNS = [c.split()[0] for c in PASSAGES.split(", ")]
+COMPARED = f"{PASSAGES}, key bigint, at int"
+MASK = (1 << 63) - 1
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -122,11 +124,11 @@ def _runs(words: np.ndarray, size: int) -> np.ndarray:
     return np.maximum(_mixed(hashes), np.uint64(1))
 
 
-def signatures_of(ids: list, texts: list[str | None], agreeing: tuple[tuple[int, ...], ...]) -> Iterator[pd.DataFrame]:
+def signatures_of(ids: list, texts: list[str | None]) -> Iterator[pd.DataFrame]:
     """Signatures of all 50-word stretches, one row for each run of stretches that share it.
 
-    Every entry of ``agreeing`` names the functions that make up one signature;
-    ``at`` is the word where the first one's smallest shingle begins.
+    Two functions make up one signature; ``at`` is the word where the first
+    one's smallest shingle begins.
     """
     for own, data in _blocks(ids, texts):
         words, begins = word_hashes(data)
@@ -142,7 +144,7 @@ def signatures_of(ids: list, texts: list[str | None], agreeing: tuple[tuple[int,
             first = np.maximum(lo, centre - SPAN + 1)
             order = first.argsort(kind="stable")
             windows.append((first[order], centre[order]))
-        for functions in agreeing:
+        for functions in PAIRS:
             starts = np.sort(np.concatenate([windows[f][0] for f in functions]), kind="stable")
             starts = starts[np.diff(starts, prepend=-1) > 0]
             key = np.full(len(starts), functions[0] + 1, np.uint64)
@@ -266,8 +268,8 @@ class _Pair:
                 yield from self.close(same, source, start, end, covered, 2 * cost, seen)
 
 
-def shared_passages(source: _Text, own: _Text, places: np.ndarray, shifts: np.ndarray) -> tuple[list[tuple[int, int, int, float]], list[int]]:
-    """The passages at ``places``, and those places that lie in none.
+def shared_passages(source: _Text, own: _Text, places: np.ndarray, shifts: np.ndarray) -> list[tuple[int, int, int, float]]:
+    """The passages at ``places``.
 
     A passage is (start in own, start in source, words in own, similarity).  A
     place is a word of own, and its shift how far that is from the same word in
@@ -275,9 +277,9 @@ def shared_passages(source: _Text, own: _Text, places: np.ndarray, shifts: np.nd
     """
     a, b = source.shingles, own.shingles
     if min(len(a), len(b)) < SPAN // 2:  # rows that share an id may differ in length
-        return [], places.tolist()
+        return []
     if source is own:  # equal texts share one object
-        return [(0, 0, len(b) + SHINGLE - 1, 1.0)], []
+        return [(0, 0, len(b) + SHINGLE - 1, 1.0)]
     pair = None
     covered, found, tried = np.zeros(len(b) + SHINGLE - 1, bool), [], set()
     counts = Counter(shifts.tolist())
@@ -306,11 +308,36 @@ def shared_passages(source: _Text, own: _Text, places: np.ndarray, shifts: np.nd
             n = end - start + SHINGLE - 1
             covered[start:start + n] = True
             found.append((start, int(where[start]), n, similarity))
-    return found, [at for at in places.tolist() if not covered[at:at + SHINGLE].all()]
+    return found
+
+
+def edges(source: _Text, own: _Text, places: np.ndarray, shifts: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Where equal runs around ``places`` end: (middle of the run, key, at).
+
+    The key stands for ten words of own from ``at`` on: the nine at the end of the
+    run and the first that source doesn't have there, on either side.
+    """
+    a, b = source.shingles, own.shingles
+    if source is own:
+        return
+    done: dict[int, int] = {}
+    for at, shift in sorted(zip(places.tolist(), shifts.tolist())):
+        lo, hi = max(at - SPAN, done.get(shift, 0)), min(at + PART + SPAN, len(b))
+        done[shift] = max(hi - SHINGLE, 0)
+        first, last = max(lo, shift), min(hi, len(a) + shift)
+        if last - first < SHINGLE:
+            continue
+        same = np.zeros(hi - lo + 2, np.int8)
+        same[first - lo + 1:last - lo + 1] = b[first:last] == a[first - shift:last - shift]
+        turns = np.flatnonzero(same[1:] != same[:-1]) + lo
+        for start, end in turns.reshape(-1, 2).tolist():
+            if end - start >= SHINGLE:
+                for k in [start - 1] * (start > lo) + [end - SHINGLE] * (end < hi):
+                    yield (start + end) // 2, int(b[k]) * 3 + int(b[k + SHINGLE]) & MASK, k
 
 
 def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The passages of each pair of texts; places without one have no source."""
+    """The passages of each pair of texts, and the edges of what they share; edges have no source."""
     for b in batches:
         rows, texts = [], {}
         size = (b["source_text"].str.len() + b["text"].str.len()).cumsum()
@@ -323,62 +350,55 @@ def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 kept[text] = _Text(shingles[lo:max(hi - SHINGLE + 1, lo)])
             texts = kept
             for doc_id, source_id, source, own, places, shifts in zip(*(part[c] for c in ("doc_id", "source_id", "source_text", "text", "places", "shifts"))):
-                found, left = shared_passages(texts[source], texts[own], places, shifts)
-                rows += [(doc_id, at, source_id, source_at, n, similarity) for at, source_at, n, similarity in found]
-                rows += [(doc_id, at, None, None, None, None) for at in left]
-        yield pd.DataFrame(rows, columns=[c.split()[0] for c in PASSAGES.split(", ")], dtype=object)
+                rows += [(doc_id, at, source_id, source_at, n, similarity, None, None)
+                         for at, source_at, n, similarity in shared_passages(texts[source], texts[own], places, shifts)]
+                rows += [(doc_id, middle, None, None, None, None, key, at) for middle, key, at in edges(texts[source], texts[own], places, shifts)]
+        yield pd.DataFrame(rows, columns=[c.split()[0] for c in COMPARED.split(", ")], dtype=object)
 
 
-def _signatures(documents: DataFrame, agreeing: tuple[tuple[int, ...], ...]) -> DataFrame:
+def _signatures(documents: DataFrame) -> DataFrame:
     def made(batches):
         for b in batches:
-            yield from signatures_of(b["doc_id"].tolist(), b["text"].tolist(), agreeing)
+            yield from signatures_of(b["doc_id"].tolist(), b["text"].tolist())
 
     return documents.mapInPandas(made, SIGNATURES)
 
 
 def _compare(documents: DataFrame, links: DataFrame) -> DataFrame:
-    links = stored(links, "passage-links")
     source, own = documents.alias("source"), documents.alias("own")
     pairs = (links.withColumnRenamed("doc_id", "own_id").join(source, F.col("source_id") == F.col("source.doc_id"))
              .select("source_id", "own_id", "places", "shifts", F.col("source.text").alias("source_text"))
              .join(own, F.col("own_id") == F.col("own.doc_id")).where("source_text is not null and own.text is not null")
              .select("source_id", "own.doc_id", "places", "shifts", "source_text", "own.text"))
-    return stored(pairs.mapInPandas(_compared, PASSAGES), "compared-passages")
-
-
-def _unexplained(compared: DataFrame) -> DataFrame:
-    """The parts of documents around those places that were compared and lie in no passage."""
-    passages, places = compared.where("source_id is not null"), compared.where("source_id is null").select("doc_id", F.col("start").alias("at")).distinct()
-    left = places.join(passages, (places["doc_id"] == passages["doc_id"]) & F.col("at").between(F.col("start"), F.col("start") + F.col("n_words") - SHINGLE), "left_anti")
-    return left.select("doc_id", F.explode(F.sequence(F.floor((F.col("at") - SPAN) / PART), F.floor((F.col("at") + SPAN) / PART))).alias("part")).distinct()
+    return stored(pairs.mapInPandas(_compared, COMPARED), "compared-passages")
 
 
-def _further_passages(documents: DataFrame, parts: DataFrame) -> Iterator[DataFrame]:
-    """Compare the unexplained ``parts`` with one earlier document after the other that shares a stricter signature.
+def _further_passages(documents: DataFrame, compared: DataFrame) -> Iterator[DataFrame]:
+    """Look for other sources of equal runs that lie in no passage yet.
 
-    Each round takes twice as many documents of a group as the one before, and
-    only places that are still in no passage go on.
+    If two documents share a passage of which their first source holds only a
+    part, their runs end at the same words within that passage.  So each run is
+    linked to the first document whose run ends like it, which shares more; this
+    goes on until every run lies in a passage or ends like no other.  A line in
+    very many documents gives one link for each of them and not their square.
     """
-    in_part = F.floor(F.col("at") / PART).alias("part")
-    suspects = documents.join(parts.select("doc_id").distinct(), "doc_id", "left_semi")
-    own = stored(_signatures(suspects, STRICTER).select("*", in_part).join(parts, ["doc_id", "part"], "left_semi"), "further-signatures")
-    holders = (_signatures(documents, STRICTER).join(own.groupBy("key").agg(F.max("doc_id").alias("last")), "key").where("doc_id < last")
-               .groupBy("key", F.col("doc_id").alias("source_id")).agg(F.min("at").alias("source_at")))
-    holders = stored(holders.withColumn("turn", F.row_number().over(Window.partitionBy("key").orderBy("source_id"))), "signature-holders")
-    named = holders.select(F.col("source_id").alias("doc_id")).union(own.select("doc_id")).distinct()
-    documents = stored(documents.join(named, "doc_id", "left_semi"), "further-documents")
-    turns, first = holders.agg(F.max("turn")).first()[0] or 0, 1
-    while first <= turns:
-        now = holders.where(F.col("turn").between(first, 2 * first - 1))
-        compared = _compare(documents, _by_pair(own.join(now, "key").where("source_id < doc_id")))
+    passages, ends = compared.where("source_id is not null"), compared.where("key is not null").select("key", "doc_id", "start", "at")
+    known = now = ends
+    while True:
+        found = passages.select(F.col("doc_id").alias("found_id"), F.col("start").alias("lo"), (F.col("start") + F.col("n_words") - SHINGLE).alias("hi"))
+        alone = now.join(found, (F.col("doc_id") == F.col("found_id")) & F.col("start").between(F.col("lo"), F.col("hi")), "left_anti")
+        first = (known.join(alone.groupBy("key").agg(F.max("doc_id").alias("last")), "key")
+                 .groupBy("key").agg(F.min("doc_id").alias("source_id"), F.min_by("at", "doc_id").alias("source_at"), F.max("last").alias("last"))
+                 .where("source_id < last").drop("last"))
+        links = stored(_by_pair(alone.join(first, "key").where("source_id < doc_id")), "passage-links")
+        if links.isEmpty():
+            return
+        compared = _compare(documents, links)
         yield compared.where("source_id is not null")
-        first *= 2
-        if first <= turns:
-            found = compared.where("source_id is not null").select(F.col("doc_id").alias("found_id"), "start", "n_words")
-            inside = (F.col("doc_id") == F.col("found_id")) & F.col("at").between(F.col("start"), F.col("start") + F.col("n_words") - SHINGLE)
-            own = stored(own.join(found, inside, "left_anti").join(holders.where(F.col("turn") >= first).groupBy("key").agg(F.min("source_id").alias("next")), "key")
-                         .where("next < doc_id").drop("next"), "further-signatures")
+        passages = passages.union(compared.where("source_id is not null"))
+        now = stored(compared.where("key is not null").select("key", "doc_id", "start", "at")
+                     .join(known.select("key", "doc_id"), ["key", "doc_id"], "left_anti"), "further-ends")
+        known = known.union(now)
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
@@ -392,14 +412,12 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     rows that share an id are not compared with each other.
 
     Stretches that agree in two functions are compared with the first document
-    that has them.  Where that shares only a part, such as a common line, the
-    stretches around it are compared with all earlier documents that agree in
-    four functions, until a passage is found.
+    that has them.  Where that shares only a part, such as a common line, they are
+    compared with the first document that shares more, until a passage is found.
     """
     documents = documents.select("doc_id", "text").where("doc_id is not null")
-    compared = _compare(documents, _linked(_signatures(documents, PAIRS)))
-    parts = stored(_unexplained(compared), "unexplained-places")
-    return reduce(DataFrame.union, _further_passages(documents, parts), compared.where("source_id is not null")).distinct()
+    compared = _compare(documents, stored(_linked(_signatures(documents)), "passage-links"))
+    return reduce(DataFrame.union, _further_passages(documents, compared), compared.where("source_id is not null")).select(*PASSAGE_COLUMNS).distinct()
 
 
 def repeated_document_passages(spark: SparkSession, base_dir: str) -> DataFrame:

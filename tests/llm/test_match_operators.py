@@ -238,6 +238,14 @@ def test_passages_are_found_in_documents_that_have_another_source_there(spark):
     assert {(r["doc_id"], r["source_id"], r["start"], r["n_words"]) for r in got} == whole
 
 
+def test_a_passage_in_many_documents_has_one_source_in_each(spark):
+    rng = random.Random(16)
+    line, more = words(rng, 45), words(rng, 10)
+    docs = [(i, " ".join(words(rng, 30) + line + (more if i else []) + words(rng, 30))) for i in range(12)]
+    got = passages.repeated_passages(spark.createDataFrame(docs, DOCS)).collect()
+    assert sorted((r["doc_id"], r["source_id"], r["start"], r["n_words"]) for r in got) == [(i, 1, 30, 55) for i in range(2, 12)]
+
+
 def test_passages_equal_a_search_of_all_pairs_of_stretches(spark):
     rng = random.Random(14)
     pool, docs = [words(rng, rng.randint(20, 120)) for _ in range(12)], []
