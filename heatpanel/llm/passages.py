@@ -39,8 +39,14 @@ SPACE = np.isin(np.arange(256), (9, 10, 11, 12, 13, 32))
 SIGNATURES = "key bigint, doc_id bigint, at int"
 PASSAGES = "doc_id bigint, start int, source_id bigint, source_start int, n_words int, similarity double"
 PASSAGE_COLUMNS = [c.split()[0] for c in PASSAGES.split(", ")]
-COMPARED = f"{PASSAGES}, key bigint, at int"
-MASK = (1 << 63) - 1
+COMPARED = f"{PASSAGES}, key bigint, at int, around array<bigint>"
+COMPARED_COLUMNS = [c.split()[0] for c in COMPARED.split(", ")]
+# stretches of 20, 30 and 50 words around the end of a run, as shingles side by side; any 25 words
+# there, nine or more of them in the run, hold one of the first three
+AROUND = np.array([(0, 4), (1, 5), (2, 6), (2, 8), (2, 12)])
+STEPS = np.arange(-2, 10) * SHINGLE
+POWERS = BASE ** np.arange(len(STEPS), dtype=np.uint64)
+FEW = 500_000  # ids that are sent to every executor, 8 bytes each
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -168,12 +174,13 @@ def _linked(signatures: DataFrame) -> DataFrame:
     """Link every signature to the first document that has it, as places by pair of documents.
 
     Only the first place of a group is aggregated and joined back, so a passage
-    in very many documents gives as many links and not their square.  Signatures
-    are cheap to make and costly to store, so they are made once for each side.
+    in very many documents gives as many links and not their square.  Both sides
+    read the same shuffled signatures, which are made and moved once.
     """
+    signatures = signatures.where("key is not null and doc_id is not null").repartition("key")
     first = (signatures.groupBy("key").agg(F.min("doc_id").alias("source_id"), F.min_by("at", "doc_id").alias("source_at"), F.max("doc_id").alias("last"))
              .where("source_id < last").drop("last"))
-    return _by_pair(signatures.join(stored(first, "repeated-signatures"), "key").where("doc_id <> source_id"))
+    return _by_pair(signatures.join(first.hint("shuffle_hash"), "key").where("doc_id <> source_id"))
 
 
 def close_stretches(same: np.ndarray, source: np.ndarray | None = None, cost: int = 4, least: int = 0) -> Iterator[tuple[int, int]]:
@@ -311,35 +318,72 @@ def shared_passages(source: _Text, own: _Text, places: np.ndarray, shifts: np.nd
     return found
 
 
-def edges(source: _Text, own: _Text, places: np.ndarray, shifts: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """Where equal runs around ``places`` end: (middle of the run, key, at).
+def edges(source: _Text, own: _Text, places: np.ndarray, shifts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where equal runs around ``places`` end: (middle of the run, at, direction).
 
-    The key stands for ten words of own from ``at`` on: the nine at the end of the
-    run and the first that source doesn't have there, on either side.
+    The ten words of own from ``at`` on are the nine at the end of the run and the
+    first that source doesn't have there.  The direction, 1 or -1, leads out of the run.
     """
     a, b = source.shingles, own.shingles
     if source is own:
-        return
-    done: dict[int, int] = {}
-    for at, shift in sorted(zip(places.tolist(), shifts.tolist())):
-        lo, hi = max(at - SPAN, done.get(shift, 0)), min(at + PART + SPAN, len(b))
-        done[shift] = max(hi - SHINGLE, 0)
-        first, last = max(lo, shift), min(hi, len(a) + shift)
-        if last - first < SHINGLE:
-            continue
-        same = np.zeros(hi - lo + 2, np.int8)
-        same[first - lo + 1:last - lo + 1] = b[first:last] == a[first - shift:last - shift]
-        turns = np.flatnonzero(same[1:] != same[:-1]) + lo
-        for start, end in turns.reshape(-1, 2).tolist():
-            if end - start >= SHINGLE:
-                for k in [start - 1] * (start > lo) + [end - SHINGLE] * (end < hi):
-                    yield (start + end) // 2, int(b[k]) * 3 + int(b[k + SHINGLE]) & MASK, k
+        return (np.empty(0, np.int64),) * 3
+    order = np.lexsort((places, shifts))
+    places, shifts = places[order].astype(np.int64), shifts[order].astype(np.int64)
+    apart = np.flatnonzero((np.diff(shifts) != 0) | (np.diff(places) > PART + 2 * SPAN)) + 1
+    parts = np.concatenate(([0], apart))
+    lo = np.maximum(places[parts] - SPAN, 0)
+    hi = np.minimum(places[np.append(apart, len(places)) - 1] + PART + SPAN, len(b))
+    # all parts in a row, each behind a border
+    size = np.maximum(hi - lo, 0) + 1
+    borders = size.cumsum() - size
+    at = np.arange(size.sum()) + np.repeat(lo - 1 - borders, size)
+    there = at - np.repeat(shifts[parts], size)
+    border = np.zeros(len(at) + 1, bool)
+    border[borders] = border[-1] = True
+    known = np.flatnonzero(~border[:-1] & (there >= 0) & (there < len(a)))
+    same = np.zeros(len(at) + 1, np.int8)
+    same[known] = b[at[known]] == a[there[known]]
+    starts, ends = (np.diff(same).nonzero()[0] + 1).reshape(-1, 2).T
+    long = ends - starts >= SHINGLE
+    starts, ends = starts[long], ends[long]
+    first, last = at[starts], at[ends - 1] + 1
+    middle, left, right = (first + last) // 2, ~border[starts - 1], ~border[ends]
+    return (np.concatenate((middle[left], middle[right])), np.concatenate((first[left] - 1, last[right] - SHINGLE)),
+            np.repeat((-1, 1), (left.sum(), right.sum())))
+
+
+def _ends(own: _Text, found: list[tuple[int, int, int, float]], middle: np.ndarray, at: np.ndarray, way: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(start, key, at, around) of the different ends; start is -1 if the run lies in a passage ``found``.
+
+    The key stands for the ten words from ``at`` on, ``around`` for the longer
+    stretches of ``AROUND``; it is 0 where the text doesn't reach that far.
+    """
+    b = own.shingles
+    covered = np.zeros(len(b) + 1, bool)
+    for start, _, n, _ in found:
+        covered[start:start + n - SHINGLE + 1] = True
+    middle = np.where(covered[middle], -1, middle)
+    keys = b[at] * np.uint64(3) + b[at + SHINGLE]
+    # a run in a passage only serves as a source, so one place for each key is enough
+    kinds = keys * BASE + (np.where(middle < 0, 0, at + 1) * 2 + (way > 0)).astype(np.uint64)
+    kept = np.unique(kinds, return_index=True)[1]
+    middle, keys, at, way = middle[kept], keys[kept], at[kept], way[kept]
+    steps = np.where(way > 0, at, at + SHINGLE)[:, None] + way[:, None] * STEPS
+    there = (steps >= 0) & (steps < len(b))
+    sums = np.pad((b[np.where(there, steps, 0)] * POWERS).cumsum(axis=1), ((0, 0), (1, 0)))
+    lo, hi = AROUND.T
+    around = _mixed(sums[:, hi] - sums[:, lo]).view(np.int64)
+    return middle, keys.view(np.int64), at, np.where(there[:, lo] & there[:, hi - 1], around, 0)
 
 
 def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The passages of each pair of texts, and the edges of what they share; edges have no source."""
+    """The passages of each pair of texts, and the ends of what else they share; ends have no source."""
+    def table(**columns) -> pd.DataFrame:
+        none = [None] * len(columns["doc_id"])
+        return pd.DataFrame({c: columns.get(c, none) for c in COMPARED_COLUMNS})
+
     for b in batches:
-        rows, texts = [], {}
+        rows, owners, ends, texts = [], [], [], {}
         size = (b["source_text"].str.len() + b["text"].str.len()).cumsum()
         for _, part in b.groupby(size // BLOCK_BYTES):
             kept = {text: texts.get(text) for text in (*part["source_text"], *part["text"])}
@@ -350,10 +394,17 @@ def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 kept[text] = _Text(shingles[lo:max(hi - SHINGLE + 1, lo)])
             texts = kept
             for doc_id, source_id, source, own, places, shifts in zip(*(part[c] for c in ("doc_id", "source_id", "source_text", "text", "places", "shifts"))):
-                rows += [(doc_id, at, source_id, source_at, n, similarity, None, None)
-                         for at, source_at, n, similarity in shared_passages(texts[source], texts[own], places, shifts)]
-                rows += [(doc_id, middle, None, None, None, None, key, at) for middle, key, at in edges(texts[source], texts[own], places, shifts)]
-        yield pd.DataFrame(rows, columns=[c.split()[0] for c in COMPARED.split(", ")], dtype=object)
+                found = shared_passages(texts[source], texts[own], places, shifts)
+                rows += [(doc_id, at, source_id, source_at, n, similarity) for at, source_at, n, similarity in found]
+                turns = edges(texts[source], texts[own], places, shifts)
+                if len(turns[0]):
+                    owners.append(doc_id)
+                    ends.append(_ends(texts[own], found, *turns))
+        if rows:
+            yield table(**dict(zip(PASSAGE_COLUMNS, zip(*rows))))
+        if ends:
+            start, key, at, around = (np.concatenate(x) for x in zip(*ends))
+            yield table(doc_id=np.repeat(owners, [len(e[0]) for e in ends]), start=start, key=key, at=at, around=list(around))
 
 
 def _signatures(documents: DataFrame) -> DataFrame:
@@ -373,32 +424,54 @@ def _compare(documents: DataFrame, links: DataFrame) -> DataFrame:
     return stored(pairs.mapInPandas(_compared, COMPARED), "compared-passages")
 
 
+def _texts_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents with these ``ids``, stored apart, so that few links don't read or move all texts."""
+    ids = stored(ids.distinct(), "linked-ids")
+    return stored(documents.join(F.broadcast(ids) if ids.count() <= FEW else ids, "doc_id", "left_semi"), "linked-documents")
+
+
+def _closest(alone: DataFrame, known: DataFrame) -> DataFrame:
+    """Link each end to the first earlier document that has most of the words around it.
+
+    Texts that share a passage share 25 successive words there, so an end with
+    fewer than 20 in common leads to none.
+    """
+    def stretches(ends: DataFrame, *columns) -> DataFrame:
+        return ends.select(*columns, F.posexplode("around").alias("depth", "words")).where("words <> 0")
+
+    holders = known.join(alone.groupBy("key").agg(F.max("doc_id").alias("last")), "key").where("doc_id < last")
+    first = stretches(holders, "doc_id", "at").groupBy("words").agg(F.min("doc_id").alias("source_id"), F.min_by("at", "doc_id").alias("source_at"))
+    return (stretches(alone, "key", "doc_id", "at").join(first, "words").where("source_id < doc_id")
+            .groupBy("key", "doc_id", "at").agg(F.max_by(F.struct("source_id", "source_at"), "depth").alias("source"))
+            .select("source.*", "doc_id", "at"))
+
+
 def _further_passages(documents: DataFrame, compared: DataFrame) -> Iterator[DataFrame]:
     """Look for other sources of equal runs that lie in no passage yet.
 
     If two documents share a passage of which their first source holds only a
     part, their runs end at the same words within that passage.  So each run is
-    linked to the first document whose run ends like it, which shares more; this
-    goes on until every run lies in a passage or ends like no other.  A line in
+    linked to the earlier document that has most of the words around its end; this is
+    repeated until every run lies in a passage or ends like no other.  A line in
     very many documents gives one link for each of them and not their square.
     """
-    passages, ends = compared.where("source_id is not null"), compared.where("key is not null").select("key", "doc_id", "start", "at")
-    known = now = ends
+    passages = known = texts = None
     while True:
-        found = passages.select(F.col("doc_id").alias("found_id"), F.col("start").alias("lo"), (F.col("start") + F.col("n_words") - SHINGLE).alias("hi"))
-        alone = now.join(found, (F.col("doc_id") == F.col("found_id")) & F.col("start").between(F.col("lo"), F.col("hi")), "left_anti")
-        first = (known.join(alone.groupBy("key").agg(F.max("doc_id").alias("last")), "key")
-                 .groupBy("key").agg(F.min("doc_id").alias("source_id"), F.min_by("at", "doc_id").alias("source_at"), F.max("last").alias("last"))
-                 .where("source_id < last").drop("last"))
-        links = stored(_by_pair(alone.join(first, "key").where("source_id < doc_id")), "passage-links")
+        found, ends = compared.where("source_id is not null"), compared.where("key is not null").select("key", "doc_id", "start", "at", "around")
+        passages = passages.union(found) if passages else found
+        within = passages.select(F.col("doc_id").alias("found_id"), F.col("start").alias("lo"), (F.col("start") + F.col("n_words") - SHINGLE).alias("hi"))
+        alone = ends.where("start >= 0").join(within, (F.col("doc_id") == F.col("found_id")) & F.col("start").between(F.col("lo"), F.col("hi")), "left_anti")
+        if known:
+            alone = alone.join(known.select("key", "doc_id"), ["key", "doc_id"], "left_anti")
+        alone = stored(alone.select("key", "doc_id", "at", "around").dropDuplicates(["key", "doc_id", "at"]), "unexplained-ends")
+        known = known.union(ends) if known else ends
+        links = stored(_by_pair(_closest(alone, known)), "passage-links")
         if links.isEmpty():
             return
-        compared = _compare(documents, links)
+        # only texts with such runs are compared from here on
+        texts = texts or _texts_of(documents, known.select("doc_id"))
+        compared = _compare(_texts_of(texts, links.select(F.explode(F.array("source_id", "doc_id")).alias("doc_id"))), links)
         yield compared.where("source_id is not null")
-        passages = passages.union(compared.where("source_id is not null"))
-        now = stored(compared.where("key is not null").select("key", "doc_id", "start", "at")
-                     .join(known.select("key", "doc_id"), ["key", "doc_id"], "left_anti"), "further-ends")
-        known = known.union(now)
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
@@ -413,7 +486,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
 
     Stretches that agree in two functions are compared with the first document
     that has them.  Where that shares only a part, such as a common line, they are
-    compared with the first document that shares more, until a passage is found.
+    compared with the earlier document that shares most beyond it, until a passage is found.
     """
     documents = documents.select("doc_id", "text").where("doc_id is not null")
     compared = _compare(documents, stored(_linked(_signatures(documents)), "passage-links"))

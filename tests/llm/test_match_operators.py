@@ -246,6 +246,29 @@ def test_a_passage_in_many_documents_has_one_source_in_each(spark):
     assert sorted((r["doc_id"], r["source_id"], r["start"], r["n_words"]) for r in got) == [(i, 1, 30, 55) for i in range(2, 12)]
 
 
+def test_runs_are_only_followed_where_a_document_has_more_of_the_words_around_their_end(spark):
+    ends = [(7, 1, 10, [1, 2, 0, 0, 0]), (7, 2, 20, [1, 2, 3, 4, 0]), (7, 3, 30, [8, 9, 0, 0, 0]), (7, 5, 50, [1, 2, 3, 4, 5]), (6, 4, 40, [11, 12, 13, 14, 15])]
+    known = spark.createDataFrame(ends, "key bigint, doc_id bigint, at int, around array<bigint>")
+    got = passages._closest(known, known).collect()
+    assert {(r["doc_id"], r["source_id"], r["source_at"], r["at"]) for r in got} == {(2, 1, 10, 20), (5, 2, 20, 50)}
+
+
+def test_25_words_around_the_end_of_a_run_are_recognized():
+    rng = random.Random(17)
+    for inside in range(9, 25):
+        for back in (1, -1):
+            core, around = words(rng, 25), []
+            for _ in range(2):
+                texts = [words(rng, 60) + core[::back] + words(rng, 60), words(rng, 70) + core[:inside][::back] + words(rng, 60)]
+                hashes, begins = passages.word_hashes([" ".join(t).encode() for t in texts])
+                own, source = (passages._Text(passages._runs(hashes[lo:hi], passages.SHINGLE)) for lo, hi in zip(begins, begins[1:]))
+                at = 60 if back > 0 else 85 - inside
+                turns = passages.edges(source, own, np.array([at]), np.array([at - 70]))
+                _, keys, _, stretches = passages._ends(own, [], *turns)
+                around.append({(k, i, x) for k, row in zip(keys.tolist(), stretches[:, :3].tolist()) for i, x in enumerate(row)})
+            assert around[0] & around[1]
+
+
 def test_passages_equal_a_search_of_all_pairs_of_stretches(spark):
     rng = random.Random(14)
     pool, docs = [words(rng, rng.randint(20, 120)) for _ in range(12)], []
